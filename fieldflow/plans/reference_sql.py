@@ -66,8 +66,10 @@ SELECT channel,
 FROM parsed GROUP BY channel
 """
 
-# Repaired lines; needs the CTE ``parsed`` (PARSED_LINES) in scope.
-REPAIR_CTES = f"""
+
+def repair_ctes(extra: str = "") -> str:
+    """Repaired lines over the CTE ``parsed``; ``extra`` lists passthrough columns."""
+    return f"""
 listed AS ({LISTED_CITIES}),
 gaps AS ({GAPS}),
 named AS (
@@ -78,7 +80,7 @@ named AS (
          p.order_type, p.order_subtype, coalesce(p.outcome, 'EFETIVA') AS outcome,
          p.requested_at,
          coalesce(p.travel_start, p.requested_at + to_microseconds(g.gap_us)) AS travel_start,
-         p.travel_end, p.work_start, p.work_end, p.source_file, p.loaded_at
+         p.travel_end, p.work_start, p.work_end, p.source_file, p.loaded_at{extra}
   FROM parsed p LEFT JOIN listed l ON p.city = l.listed_city
   LEFT JOIN gaps g ON p.channel = g.channel
 ),
@@ -90,11 +92,13 @@ repaired AS (
          requested_at, travel_start, greatest(travel_start, travel_end) AS travel_end,
          work_start, greatest(work_start, work_end) AS work_end, source_file, loaded_at,
          coalesce(CAST((epoch_us(travel_start) - epoch_us(requested_at)) // 60000000 AS BIGINT), 0)
-           AS response_min
+           AS response_min{extra.replace("p.", "")}
   FROM fill3
 )
 """
 
+
+REPAIR_CTES = repair_ctes()
 WITH_REPAIRED = f"WITH parsed AS ({PARSED_LINES}),\n{REPAIR_CTES}"
 
 WORKLOAD = """

@@ -26,9 +26,15 @@ def read_raw_feed(spark: SparkSession, path: str, spec: FeedSpec,
     return require_columns(raw, spec.required + ["source_file", "loaded_at"], spec.table)
 
 
-def to_lines(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Shared names, channel tag, parsed times and order numbers; every line kept."""
+def to_lines(raw: DataFrame, spec: FeedSpec, raw_values: bool = False) -> DataFrame:
+    """Shared names, channel tag, parsed times and order numbers; every line kept.
+
+    With ``raw_values`` the eleven raw texts also travel along as one struct,
+    for jobs that identify a visit by its values as delivered.
+    """
     df = raw.withColumnsRenamed(spec.renames) if spec.renames else raw
+    kept = F.struct(*[F.col(c) for c in ["crew", "order_ref", "city", "order_type",
+                                         "order_subtype", "outcome", *TIME_COLUMNS]])
     ref = F.col("order_ref")
     order_no = (commercial_order_number(ref) if spec.channel == COMMERCIAL
                 else occurrence_order_number(ref))
@@ -45,7 +51,8 @@ def to_lines(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         "source_file": F.col("source_file"),
         "loaded_at": F.col("loaded_at").cast("timestamp_ntz"),
     }
-    return df.select(*[cols[c].alias(c) for c in LINE_COLUMNS])
+    out = [cols[c].alias(c) for c in LINE_COLUMNS]
+    return df.select(*out, kept.alias("raw_values")) if raw_values else df.select(*out)
 
 
 def feed_paths(data_dir: str) -> dict[str, str]:
@@ -53,13 +60,14 @@ def feed_paths(data_dir: str) -> dict[str, str]:
 
 
 def read_lines(spark: SparkSession, paths: dict[str, str],
-               optional: frozenset[str] = frozenset()) -> DataFrame:
+               optional: frozenset[str] = frozenset(), raw_values: bool = False) -> DataFrame:
     """Both feeds as parsed lines, unioned by name.
 
     ``paths`` maps channel to the feed's Parquet path; channels listed in
     ``optional`` read as empty when their path is absent.
     """
-    parts = [to_lines(read_raw_feed(spark, paths[s.channel], s, s.channel in optional), s)
+    parts = [to_lines(read_raw_feed(spark, paths[s.channel], s, s.channel in optional), s,
+                      raw_values)
              for s in FEEDS if s.channel in paths]
     out = parts[0]
     for p in parts[1:]:
