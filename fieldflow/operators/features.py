@@ -17,8 +17,9 @@ from fieldflow.functions import (
 from fieldflow.schemas import RESPONSE_CAPS, TRAVEL_CAP_MIN
 
 
-def response_cap(channel_id: F.Column = F.col("channel_id")) -> F.Column:
+def response_cap(channel_id: F.Column | None = None) -> F.Column:
     """The response-time cap of a channel id; null for any other channel."""
+    channel_id = F.col("channel_id") if channel_id is None else channel_id
     cap = None
     for cid, minutes in RESPONSE_CAPS.items():
         cap = (F.when(channel_id == cid, F.lit(minutes)) if cap is None

@@ -9,7 +9,10 @@ from fieldflow.functions import fix_crew_prefix, whole_minutes_between
 from fieldflow.functions.times import microseconds_between
 from fieldflow.schemas import CITY_SUFFIX, OUTCOME_DONE
 
-ONE_HOUR = F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(1))
+
+
+def one_hour() -> F.Column:
+    return F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(1))
 
 
 def mean_gap(lines: DataFrame) -> DataFrame:
@@ -56,9 +59,9 @@ def fill_and_clamp(lines: DataFrame, gaps: DataFrame) -> DataFrame:
               .withColumn("travel_start", F.coalesce(
                   "travel_start",
                   F.timestamp_add("MICROSECOND", F.col("gap_us"), F.col("requested_at"))))
-              .withColumn("travel_end", F.coalesce("travel_end", F.col("travel_start") + ONE_HOUR))
+              .withColumn("travel_end", F.coalesce("travel_end", F.col("travel_start") + one_hour()))
               .withColumn("work_start", F.coalesce("work_start", "travel_end"))
-              .withColumn("work_end", F.coalesce("work_end", F.col("work_start") + ONE_HOUR)))
+              .withColumn("work_end", F.coalesce("work_end", F.col("work_start") + one_hour())))
     clamped = (filled
                .withColumn("travel_end", F.greatest("travel_start", "travel_end"))
                .withColumn("work_end", F.greatest("work_start", "work_end")))

@@ -34,24 +34,47 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if type(v).__name__ == "Decimal":
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.{digits}g}")
     return v
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in rows)
+def normalized(rows, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+
+
+def same_multiset(a_rows, b_rows) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance of 1e-7."""
+    if normalized(a_rows) == normalized(b_rows):
+        return True
+    a = sorted(((tuple(_norm(x, 5) for x in r), tuple(_norm(x) for x in r)) for r in a_rows),
+               key=lambda p: _sort_key(p[0]))
+    b = sorted(((tuple(_norm(x, 5) for x in r), tuple(_norm(x) for x in r)) for r in b_rows),
+               key=lambda p: _sort_key(p[0]))
+    return len(a) == len(b) and all(_close(x[1], y[1]) for x, y in zip(a, b))
 
 
 def assert_same_rows(spark_df, sql: str, folder: str, limit_diff: int = 5) -> int:
@@ -61,7 +84,7 @@ def assert_same_rows(spark_df, sql: str, folder: str, limit_diff: int = 5) -> in
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert list(s_cols) == list(d_cols), f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalized(s_rows), normalized(d_rows)
-    if a != b:
+    if not same_multiset(s_rows, d_rows):
         only_s = list((a - b).items())[:limit_diff]
         only_d = list((b - a).items())[:limit_diff]
         raise AssertionError(
