@@ -22,7 +22,7 @@ from fieldflow.plans.reference_sql import (
 from fieldflow.schemas import CITY_SUFFIX, EMERGENCY_FEED, FEEDS, TIME_COLUMNS
 from fieldflow.sources.feeds import read_raw_feed
 from fieldflow.sources.lookup import listed_city_names
-from fieldflow.tables import table_path
+from fieldflow.tables import require_columns, table_path
 
 # Lines later than this many days after their visit count as late.
 LATE_AFTER_DAYS = 7
@@ -228,3 +228,25 @@ SELECT channel, load_month, CAST(count(*) AS BIGINT) AS lines,
        count(*) FILTER (WHERE lag_days > {LATE_AFTER_DAYS}) / count(*) AS late_share
 FROM lagged WHERE lag_days IS NOT NULL GROUP BY channel, load_month
 """
+
+
+def workbook_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed workbook decoded into typed rows; rejected workbooks listed with a reason.
+
+    The decoded rows are restaged as one table per channel and the rejected
+    workbooks as a list, each replacing earlier output.
+    """
+    from fieldflow.sources.workbooks import decode_workbooks, decoded_rows, rejected_workbooks
+
+    run = WorkOrderRun(spark, data_dir)
+    files = spark.read.parquet(table_path(data_dir, "feed_workbooks"))
+    require_columns(files, ["path", "content"], "feed_workbooks")
+    decoded = decode_workbooks(files).persist()
+    rejected_workbooks(decoded).write.mode("overwrite").parquet(
+        f"{run.out_dir}/rejected_workbooks")
+    path = f"{run.out_dir}/restaged_feeds"
+    decoded_rows(decoded).write.mode("overwrite").partitionBy("channel").parquet(path)
+    decoded.unpersist()
+    return spark.read.parquet(path).select(
+        "path", "row_no", "channel", "crew", "order_ref", "city", "order_type", "order_subtype",
+        "outcome", *TIME_COLUMNS)
