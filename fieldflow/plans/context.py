@@ -111,6 +111,22 @@ class WorkOrderRun:
             out = out.unionByName(p)
         return out.select(*UNIFIED_COLUMNS)
 
+    def unified_from_written(self) -> DataFrame:
+        """The unified table built from the enriched feeds already written by this run."""
+        parts = []
+        for ch, name in ((COMMERCIAL, "commercial_enriched"), (EMERGENCY, "emergency_enriched")):
+            if ch in self.paths:
+                parts.append(self.spark.read.parquet(f"{self.out_dir}/{name}").withColumns({
+                    "channel": F.lit(ch), "channel_id": F.lit(CHANNEL_IDS[ch]).cast("bigint")}))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        path = f"{self.out_dir}/unified_orders"
+        out.select(*UNIFIED_COLUMNS).write.mode("overwrite").parquet(path)
+        self.repaired.unpersist()
+        self.__dict__["unified"] = self.spark.read.parquet(path)
+        return self.__dict__["unified"]
+
     @cached_property
     def unified(self) -> DataFrame:
         """The unified table, written (replacing earlier output) and read back.

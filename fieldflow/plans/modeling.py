@@ -26,7 +26,14 @@ from fieldflow.models.tuning import TRAVEL_GRID, grid_search
 from fieldflow.operators.sampling import assign_fold, balance_classes
 from fieldflow.plans.context import WorkOrderRun
 from fieldflow.plans.features import balance_input, class_counts, sigma_trim, with_split
-from fieldflow.schemas import BASE_FEATURES, FEATURE_COLUMNS, SCORED_COLUMNS, UNIFIED_COLUMNS
+from fieldflow.schemas import (
+    BASE_FEATURES,
+    COMMERCIAL,
+    EMERGENCY,
+    FEATURE_COLUMNS,
+    SCORED_COLUMNS,
+    UNIFIED_COLUMNS,
+)
 from fieldflow.sources.csv_io import write_csv
 
 MODEL_NAMES = ["duration", "outcome", "response", "ideal_time", "travel"]
@@ -328,3 +335,50 @@ def scored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed work orders scored by all models: the 38-column table, written."""
     m = _model_run(spark, data_dir)
     return write_scored(m, score_orders(m))
+
+
+class RefreshFailed(RuntimeError):
+    """A stage of the full refresh failed; the message names the stage."""
+
+
+def full_refresh(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:
+    """Raw feeds and lookup sheet to the scored table in one job, stage by stage.
+
+    Runs the lookup lists, both enriched feeds, the unified table, the
+    training features, the five model fits and the scored table, each
+    replacing its earlier output.  The first failing stage stops the run with
+    RefreshFailed naming it.  Every stage overwrites its own output and all
+    sampling is seeded by row values, so a rerun after a stop gives the same
+    tables.  ``refit`` forces new fits even when this process already fitted
+    the models on unchanged inputs.
+    """
+    run = WorkOrderRun(spark, data_dir)
+    m = ModelRun(run, refit=refit)
+    result = {}
+
+    def lookups():
+        run.dims.write.mode("overwrite").partitionBy("dimension").parquet(
+            f"{run.out_dir}/lookup_dimensions")
+
+    def unified():
+        result["unified"] = run.unified_from_written()
+
+    stages = [
+        ("lookup_dimensions", lookups),
+        ("commercial_enrich", lambda: run.write_enriched(COMMERCIAL)),
+        ("emergency_enrich", lambda: run.write_enriched(EMERGENCY)),
+        ("unified_orders", unified),
+        ("training_features", lambda: run.features.count()),
+        ("model_duration", lambda: m.save("duration", m.duration())),
+        ("model_outcome", lambda: m.save("outcome", m.outcome())),
+        ("model_response", lambda: m.save("response", m.response())),
+        ("model_ideal_time", lambda: m.save("ideal_time", m.ideal_time())),
+        ("grid_search_travel", lambda: m.save("travel", m.tuned()[1])),
+        ("scored_orders", lambda: result.setdefault("scored", write_scored(m, score_orders(m)))),
+    ]
+    for name, step in stages:
+        try:
+            step()
+        except Exception as err:
+            raise RefreshFailed(f"full refresh stopped: stage {name} failed: {err}") from err
+    return result["scored"]

@@ -2,7 +2,7 @@
 
 Each workbook is one row of a binary file table (path, content).  A small
 per-file decoder reads the first sheet's cells from the zip of XML parts;
-Spark spreads the files over tasks with ``mapInPandas``.  A workbook cannot be
+Spark spreads the files over tasks with ``mapInArrow``.  A workbook cannot be
 split, so parallelism is per file.
 """
 
@@ -14,7 +14,7 @@ import re
 import zipfile
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -215,17 +215,21 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
         return [{**base, "status": "unreadable"}]
 
 
+ARROW_SCHEMA = pa.schema(
+    [("path", pa.string()), ("status", pa.string()), ("row_no", pa.int32()),
+     ("channel", pa.string())]
+    + [(c, pa.string()) for c in TEXT_FIELDS]
+    + [(c, pa.timestamp("us")) for c in TIME_FIELDS])
+
+
 def _decode_batches(batches):
-    names = [f.name for f in DECODED_SCHEMA.fields]
-    for pdf in batches:
+    for batch in batches:
         rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(decode_workbook(path, bytes(content) if content is not None else b""))
-        frame = pd.DataFrame(rows, columns=names)
-        for c in TIME_FIELDS:
-            frame[c] = pd.to_datetime(frame[c]).astype("datetime64[us]")
-        frame["row_no"] = frame["row_no"].astype("Int32")
-        yield frame
+        for path, content in zip(batch.column("path").to_pylist(),
+                                 batch.column("content").to_pylist()):
+            rows.extend(decode_workbook(path, content or b""))
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -234,7 +238,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     Rejected workbooks give one row with ``status`` 'unreadable' or
     'missing_header' and no cells; decoded rows have status 'ok'.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
