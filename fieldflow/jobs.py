@@ -24,6 +24,7 @@ JOBS = {
     "commercial_enrich": enrich.commercial_enrich,
     "emergency_enrich": enrich.emergency_enrich,
     "unified_orders": enrich.unified_orders,
+    "csv_round_trip": enrich.csv_round_trip,
     "timeline_anomaly_audit": enrich.timeline_anomaly_audit,
     "repeat_visits": enrich.repeat_visits,
     "training_features": features.training_features,

@@ -30,13 +30,14 @@ def mean_gap(lines: DataFrame) -> DataFrame:
                     F.expr("CAST(gap_sum div pairs AS BIGINT)").alias("gap_us")))
 
 
-def fix_names(lines: DataFrame, listed_cities: DataFrame) -> DataFrame:
+def fix_names(lines: DataFrame, listed_cities: DataFrame, broadcast: bool = True) -> DataFrame:
     """Crew 'PIR' typo fixed, listed cities suffixed, null outcome read as done.
 
-    ``listed_cities`` (one column, ``listed_city``) is cut from the lookup sheet,
-    so it is broadcast.
+    ``listed_cities`` (one column, ``listed_city``) is cut from the lookup
+    sheet; it is broadcast unless the caller found the sheet too large.
     """
-    suffixed = lines.join(F.broadcast(listed_cities),
+    side = F.broadcast(listed_cities) if broadcast else listed_cities
+    suffixed = lines.join(side,
                           lines["city"] == listed_cities["listed_city"], "left")
     return suffixed.select(
         *[c for c in lines.columns if c not in ("crew", "city", "outcome")],
@@ -72,6 +73,7 @@ def fill_and_clamp(lines: DataFrame, gaps: DataFrame) -> DataFrame:
     ).select(*lines.columns, "response_min")
 
 
-def repair_lines(lines: DataFrame, listed_cities: DataFrame, gaps: DataFrame) -> DataFrame:
+def repair_lines(lines: DataFrame, listed_cities: DataFrame, gaps: DataFrame,
+                 broadcast: bool = True) -> DataFrame:
     """The whole repair: names, then times, then response minutes."""
-    return fill_and_clamp(fix_names(lines, listed_cities), gaps)
+    return fill_and_clamp(fix_names(lines, listed_cities, broadcast), gaps)

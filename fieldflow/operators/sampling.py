@@ -10,6 +10,7 @@ SPLIT_SEED = 42
 TEST_SHARE = 0.2
 NULL_MARK = "\u001e"  # stands for null inside a row key
 FIELD_SEP = "\u001f"  # separates fields inside a row key
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def _text(df: DataFrame, name: str) -> F.Column:
@@ -74,17 +75,21 @@ def balance_classes(df: DataFrame, group: str, label: str, seed: int = SPLIT_SEE
              .agg(*[F.count_if(F.col(label) == k).alias(f"_n{i}") for i, k in enumerate(classes)])
              .withColumn("_n", F.least(*[F.col(f"_n{i}") for i in range(len(classes))])))
     balanced_groups = sizes.where(F.col("_n") > 0).select(group, "_n")
+    # The per-group tables hold one row per group (per class); they are
+    # broadcast only when the number of groups is proven small.
+    small = sizes.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+    hint = F.broadcast if small else (lambda d: d)
     # Groups with a missing class keep every row.
-    untouched = keyed.join(F.broadcast(balanced_groups.select(group)), group, "left_anti")
+    untouched = keyed.join(hint(balanced_groups.select(group)), group, "left_anti")
 
     buckets = (keyed.where(in_class).groupBy(group, label, "_b").agg(F.count(F.lit(1)).alias("_c"))
-               .join(F.broadcast(balanced_groups), group))
+               .join(hint(balanced_groups), group))
     w = Window.partitionBy(group, label).orderBy("_b")
     buckets = buckets.withColumn("_cum", F.sum("_c").over(w))
     cut = (buckets.where((F.col("_cum") - F.col("_c") < F.col("_n")) & (F.col("_cum") >= F.col("_n")))
            .select(group, label, F.col("_b").alias("_cut_b"),
                    (F.col("_n") - (F.col("_cum") - F.col("_c"))).alias("_need")))
-    candidates = keyed.where(in_class).join(F.broadcast(cut), [group, label])
+    candidates = keyed.where(in_class).join(hint(cut), [group, label])
     below = candidates.where(F.col("_b") < F.col("_cut_b"))
     edge = candidates.where(F.col("_b") == F.col("_cut_b"))
 

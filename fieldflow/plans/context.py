@@ -75,7 +75,8 @@ class WorkOrderRun:
     @cached_property
     def repaired(self) -> DataFrame:
         """Repaired lines, persisted once for the counts and lookups that follow."""
-        out = repair_lines(self.lines, listed_city_names(self.sheet), self.gaps)
+        out = repair_lines(self.lines, listed_city_names(self.sheet), self.gaps,
+                           self.broadcast_dims)
         return out.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

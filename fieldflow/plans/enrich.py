@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldflow.functions import month_bucket
 from fieldflow.functions.times import minutes_between
@@ -22,7 +23,14 @@ from fieldflow.plans.reference_sql import (
     repair_ctes,
     time_sql,
 )
-from fieldflow.schemas import COMMERCIAL, EMERGENCY, ENRICHED_COLUMNS, UNIFIED_COLUMNS
+from fieldflow.schemas import (
+    COMMERCIAL,
+    EMERGENCY,
+    ENRICHED_COLUMNS,
+    UNIFIED_COLUMNS,
+    UNIFIED_EXPORT_NAMES,
+)
+from fieldflow.sources.csv_io import read_csv, write_csv
 from fieldflow.sources.feeds import read_lines
 from fieldflow.sources.lookup import listed_city_names
 
@@ -140,7 +148,7 @@ def timeline_anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "_long_trip": both("travel_start", "travel_end")
         & (minutes_between(F.col("travel_start"), F.col("travel_end")) > 120),
     })
-    repaired = repair_lines(flagged, listed_city_names(run.sheet), run.gaps)
+    repaired = repair_lines(flagged, listed_city_names(run.sheet), run.gaps, run.broadcast_dims)
     return (repaired.groupBy("channel", month_bucket(F.col("requested_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if("_null_start").alias("null_travel_start"),
@@ -180,7 +188,7 @@ def repeat_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = WorkOrderRun(spark, data_dir)
     lines = read_lines(spark, run.paths, run.optional, raw_values=True)
-    repaired = repair_lines(lines, listed_city_names(run.sheet), run.gaps)
+    repaired = repair_lines(lines, listed_city_names(run.sheet), run.gaps, run.broadcast_dims)
     kept = repaired.where(F.col("order_no").isNotNull()
                           & ~((F.col("channel") == EMERGENCY) & (F.col("order_no") == 0)))
     return (kept.groupBy("channel", "order_no")
@@ -211,3 +219,40 @@ GROUP BY channel, order_no HAVING count(DISTINCT raw_values) >= 2
 """
 
 __all__ = ["ENRICHED_COLUMNS", "UNIFIED_COLUMNS"]
+
+
+def unified_schema() -> T.StructType:
+    """Types of the 23 unified columns, for reading exports back."""
+    longs = {"order_no", "crew_id", "city_id", "outcome_id", "type_id", "subtype_id",
+             "crew_orders_month", "crew_orders_day", "city_failed_month", "city_failed_day",
+             "response_min", "channel_id"}
+    fields = []
+    for c in UNIFIED_COLUMNS:
+        if c in longs:
+            t = T.LongType()
+        elif c in TIMES:
+            t = T.TimestampNTZType()
+        else:
+            t = T.StringType()
+        fields.append(T.StructField(c, t))
+    return T.StructType(fields)
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified table exported as ';' CSV with a byte-order mark and read back.
+
+    The header carries the export names; null and empty text are empty
+    fields, so empty text reads back as null; times keep their microseconds
+    when they have any.
+    """
+    run = WorkOrderRun(spark, data_dir)
+    path = f"{run.out_dir}/unified_orders_csv"
+    write_csv(run.unified, path, header=UNIFIED_EXPORT_NAMES)
+    return read_csv(spark, path, unified_schema())
+
+
+_STRINGS = {"crew", "city", "order_type", "order_subtype", "outcome", "channel"}
+CSV_ROUND_TRIP_SQL = f"""{WITH_UNIFIED}
+SELECT {', '.join(f"NULLIF({c}, '') AS {c}" if c in _STRINGS else c for c in UNIFIED_COLUMNS)}
+FROM unified
+"""

@@ -50,7 +50,8 @@ def city_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = listed_city_names(run.sheet)
     counts = run.lines.groupBy("channel", F.col("city").alias("raw_city")).agg(
         F.count(F.lit(1)).alias("lines"))
-    joined = counts.join(F.broadcast(listed), counts["raw_city"] == listed["listed_city"], "left")
+    side = F.broadcast(listed) if run.broadcast_dims else listed
+    joined = counts.join(side, counts["raw_city"] == listed["listed_city"], "left")
     return joined.select(
         "channel", "raw_city",
         F.when(F.col("listed_city").isNotNull(),

@@ -58,7 +58,7 @@ def _fingerprint(run: WorkOrderRun):
 class ModelRun:
     """The five models of one refresh, fitted lazily on the shared feature rows."""
 
-    def __init__(self, run: WorkOrderRun, grid: dict = TRAVEL_GRID, parallelism: int = 4,
+    def __init__(self, run: WorkOrderRun, grid: dict = TRAVEL_GRID, parallelism: int = 8,
                  refit: bool = False):
         self.run = run
         self.spark = run.spark
