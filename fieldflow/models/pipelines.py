@@ -134,7 +134,7 @@ TRAVEL = RegressionSpec(
 
 
 def add_travel_inputs(df: DataFrame) -> DataFrame:
-    """The travel model reads the request month twice, as its source did."""
+    """The travel model's 17th input: a second copy of the request month."""
     return df.withColumn("request_month_again", F.col("request_month"))
 
 

@@ -10,7 +10,7 @@ from fieldflow.functions import month_bucket
 from fieldflow.functions.times import minutes_between
 from fieldflow.operators.repair import repair_lines
 from fieldflow.plans.context import WorkOrderRun
-from fieldflow.plans.reference_sql import (
+from fieldflow.plans.expected_sql import (
     DIMENSIONS,
     ENRICH_CTES,
     FAILURES,

@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference queries that the tests compare jobs with.
+"""Building blocks of the DuckDB queries that state each job's expected result.
 
 The queries run over views named like the raw tables (``commercial_orders``,
 ``emergency_orders``, ``lookup_sheet``).  Each job module keeps its own query

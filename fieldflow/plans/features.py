@@ -14,7 +14,7 @@ from fieldflow.operators.sampling import (
     split_threshold,
 )
 from fieldflow.plans.context import DEFAULT_AS_OF, WorkOrderRun
-from fieldflow.plans.reference_sql import WITH_UNIFIED, features_ctes
+from fieldflow.plans.expected_sql import WITH_UNIFIED, features_ctes
 from fieldflow.schemas import (
     BASE_FEATURES,
     FEATURE_COLUMNS,

@@ -9,7 +9,7 @@ from fieldflow.functions import fix_crew_prefix, occurrence_order_number
 from fieldflow.functions.text import strip_space
 from fieldflow.functions.times import microseconds_between, month_bucket, parse_dmy, parse_iso
 from fieldflow.plans.context import WorkOrderRun
-from fieldflow.plans.reference_sql import (
+from fieldflow.plans.expected_sql import (
     GAPS,
     LISTED_CITIES,
     PARSED_LINES,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldflow.plans.context import WorkOrderRun
-from fieldflow.plans.reference_sql import DIMENSIONS, WITH_REPAIRED
+from fieldflow.plans.expected_sql import DIMENSIONS, WITH_REPAIRED
 from fieldflow.schemas import EMERGENCY, FEEDS
 
 

@@ -233,8 +233,7 @@ def grid_search_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree classifier of visit outcome on balanced horizon rows: held-out report.
 
-    Balancing precedes the split, as in the source workflow, so the report is
-    optimistic.  The class counts before and after balancing are stored too.
+    Balancing precedes the split, so the held-out report is optimistic.  The class counts before and after balancing are stored too.
     """
     m = _model_run(spark, data_dir)
     model = m.outcome()

@@ -1,4 +1,4 @@
-"""Shared test helpers: data folders, DuckDB reference runs and multiset comparison."""
+"""Shared test helpers: data folders, DuckDB expected-result runs and multiset comparison."""
 
 from __future__ import annotations
 
