@@ -42,6 +42,7 @@ JOBS = {
     "fixed_decimal_export": features.fixed_decimal_export,
     "kpi_summary": reports.kpi_summary,
     "kpi_ranking": reports.kpi_ranking,
+    "response_sla_breaches": reports.response_sla_breaches,
     "regional_clusters": reports.regional_clusters,
     "approx_distinct_crew_orders": reports.approx_distinct_crew_orders,
     "approx_city_failures": reports.approx_city_failures,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldflow.functions import month_bucket
 from fieldflow.operators.approx import approx_distinct_orders, approx_quantiles
+from fieldflow.operators.features import response_cap
 from fieldflow.operators.kpis import kpi_groups, monthly_crew_ranking, regional_clusters as clusters
 from fieldflow.plans.context import WorkOrderRun
 from fieldflow.plans.features import WITH_FEATURES
@@ -81,3 +82,31 @@ def approx_crew_median_service(spark: SparkSession, data_dir: str) -> DataFrame:
     features = WorkOrderRun(spark, data_dir).features
     rows = features.where(F.col("crew").isNotNull() & F.col("service_min").isNotNull())
     return approx_quantiles(rows, ["crew"], "service_min", [0.5], ["median_approx"])
+
+
+def response_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, city and request month: visits over the channel's response cap.
+
+    The caps are the response-time limits the models train within (five days
+    commercial, one day emergency); this report shows where and when they are
+    exceeded, before any filtering.  A null request time forms its own month.
+    """
+    unified = WorkOrderRun(spark, data_dir).unified
+    cap = response_cap()
+    return (unified.withColumn("month", month_bucket(F.col("requested_at")))
+            .groupBy("channel", "city", "month")
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_if(F.col("response_min") > cap).alias("breaches"),
+                 F.max("response_min").alias("max_response_min"))
+            .withColumn("breach_share", F.col("breaches") / F.col("visits")))
+
+
+RESPONSE_SLA_BREACHES_SQL = f"""
+{WITH_FEATURES}
+SELECT channel, city, CAST(date_trunc('month', requested_at) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS visits,
+       CAST(count(*) FILTER (WHERE response_min > CASE channel_id WHEN 1001 THEN 7200 WHEN 1002 THEN 1440 END) AS BIGINT) AS breaches,
+       max(response_min) AS max_response_min,
+       count(*) FILTER (WHERE response_min > CASE channel_id WHEN 1001 THEN 7200 WHEN 1002 THEN 1440 END) / count(*) AS breach_share
+FROM unified GROUP BY ALL
+"""
