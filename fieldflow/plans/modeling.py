@@ -32,6 +32,7 @@ from fieldflow.schemas import (
     EMERGENCY,
     FEATURE_COLUMNS,
     SCORED_COLUMNS,
+    SCORED_EXPORT_NAMES,
     UNIFIED_COLUMNS,
 )
 from fieldflow.sources.csv_io import write_csv
@@ -326,7 +327,8 @@ SCORED_FLOATS = ["work_min", "service_min_pred", "response_min_pred", "ideal_min
 def write_scored(m: ModelRun, scored: DataFrame) -> DataFrame:
     """Write the scored table as ';' CSV (BOM, two-decimal floats) and as Parquet."""
     stored = m.write_table(scored, "scored_orders")
-    write_csv(stored, f"{m.run.out_dir}/scored_orders_csv", two_decimals=SCORED_FLOATS)
+    write_csv(stored, f"{m.run.out_dir}/scored_orders_csv", header=SCORED_EXPORT_NAMES,
+              two_decimals=SCORED_FLOATS)
     return stored
 
 

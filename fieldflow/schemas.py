@@ -96,6 +96,16 @@ UNIFIED_EXPORT_NAMES = [
     "STATUS", "ID STATUS",
 ]
 
+# Export header of the 15 columns the scored table adds to the unified ones.
+SCORED_EXTRA_EXPORT_NAMES = [
+    "DURACAO_SERVICO", "TEMPO_EXECUCAO", "TEMPO_DESLOCAMENTO", "DIA_SEMANA_FIM_DESLOCAMENTO",
+    "MES_FIM_DESLOCAMENTO", "DIA_SEMANA_IN_DESLOCAMENTO", "MES_IN_DESLOCAMENTO",
+    "DURACAO_SERVICO_PRED", "TEMPO_RESPOSTA_PRED", "MES_FUTURO", "TEMPO_IDEAL_PRED",
+    "MES_SOLICITACAO", "TEMPO_DESLOCAMENTO_PRED", "PREVISAO_DURACAO_PREFIXO",
+    "PREVISAO_DURACAO_CIDADE",
+]
+SCORED_EXPORT_NAMES = [*UNIFIED_EXPORT_NAMES, *SCORED_EXTRA_EXPORT_NAMES]
+
 FEATURE_EXTRA_COLUMNS = [
     "service_min", "work_min", "travel_min", "travel_end_weekday", "travel_end_month",
     "travel_start_weekday", "travel_start_month", "request_weekday", "request_month",

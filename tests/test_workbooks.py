@@ -89,7 +89,7 @@ def test_date1904_and_rejections(spark):
     assert decode_workbook("x/comercial/g.xlsx", good)[0]["requested_at"] == dt.datetime(1904, 1, 1)
     missing = build_workbook([_header(COMMERCIAL_HEADERS[:5] + ["EFETIVIDADE"]),
                               [("inline", "PRI1")]])
-    truncated = good[: len(good) // 2]
+    truncated = good[: len(good) // 2]  # deliberately cut short, made up for the test
     files = spark.createDataFrame(
         [("x/comercial/g.xlsx", good), ("x/comercial/m.xlsx", missing),
          ("x/emergencial/t.xlsx", truncated)], "path string, content binary")
