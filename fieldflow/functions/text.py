@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space removed around feed values: space, tab, line feed, carriage return, form feed.
+WHITESPACE = " \t\n\r\f"
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def fix_crew_prefix(c: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -26,6 +27,11 @@ from fieldflow.sources.feeds import feed_paths, read_lines
 from fieldflow.sources.lookup import listed_city_names, lookup_dimensions, sheet_is_small
 from fieldflow.tables import read_table, require_columns, table_path
 
+# Stage outputs written by this process, keyed by the raw inputs' identity and
+# the output folder; a later job over unchanged inputs reads them back instead
+# of rebuilding them.
+_WRITTEN: dict = {}
+
 # Evaluation date the shipped jobs are pinned to, so that every rerun of a job
 # gives the same rows; pass ``as_of`` to evaluate against another date.
 DEFAULT_AS_OF = dt.date(2024, 1, 15)
@@ -49,11 +55,34 @@ class WorkOrderRun:
         self.out_dir = out_dir or output_root(spark, data_dir)
         self.as_of = as_of
 
+    def fingerprint(self):
+        """Identity of the raw inputs (path, size, modification time), or None.
+
+        None when an input is not a local path; nothing is then reused.
+        """
+        parts = []
+        for path in [*sorted(self.paths.values()), self.lookup_path]:
+            if not os.path.exists(path):
+                return None
+            files = [path] if os.path.isfile(path) else sorted(
+                os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs)
+            parts += [(f, os.path.getsize(f), os.path.getmtime(f)) for f in files]
+        return tuple(parts), tuple(sorted(self.optional))
+
+    def release(self) -> None:
+        """Drop the cached parsed and repaired lines once the unified table is written."""
+        self.repaired.unpersist()
+        self.lines.unpersist()
+
     # -- inputs --------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
-        """Both feeds parsed into one line layout (columns checked up front)."""
-        return read_lines(self.spark, self.paths, self.optional)
+        """Both feeds parsed into one line layout (columns checked up front).
+
+        Persisted, so the text is parsed once for the mean gap and the repair.
+        """
+        return read_lines(self.spark, self.paths, self.optional).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def sheet(self) -> DataFrame:
@@ -112,6 +141,20 @@ class WorkOrderRun:
             out = out.unionByName(p)
         return out.select(*UNIFIED_COLUMNS)
 
+    def _remember_unified(self, path: str) -> DataFrame:
+        key = self.fingerprint()
+        if key is not None:
+            _WRITTEN[(key, self.out_dir, "unified")] = path
+        self.__dict__["unified"] = require_columns(
+            self.spark.read.parquet(path), UNIFIED_COLUMNS, "unified orders")
+        return self.__dict__["unified"]
+
+    def write_unified(self) -> DataFrame:
+        """Write the unified table (replacing earlier output) and read it back."""
+        path = f"{self.out_dir}/unified_orders"
+        self.unified_frame().write.mode("overwrite").parquet(path)
+        return self._remember_unified(path)
+
     def unified_from_written(self) -> DataFrame:
         """The unified table built from the enriched feeds already written by this run."""
         parts = []
@@ -124,21 +167,23 @@ class WorkOrderRun:
             out = out.unionByName(p)
         path = f"{self.out_dir}/unified_orders"
         out.select(*UNIFIED_COLUMNS).write.mode("overwrite").parquet(path)
-        self.repaired.unpersist()
-        self.__dict__["unified"] = self.spark.read.parquet(path)
-        return self.__dict__["unified"]
+        return self._remember_unified(path)
 
     @cached_property
     def unified(self) -> DataFrame:
-        """The unified table, written (replacing earlier output) and read back.
+        """The unified table as stored: written once, then read back.
 
         Reading the written table back cuts the lineage, so the feature and
         model stages start from stored data rather than from the raw feeds.
+        When this process already wrote it from unchanged inputs, that table is
+        read instead of being rebuilt.
         """
-        path = f"{self.out_dir}/unified_orders"
-        self.unified_frame().write.mode("overwrite").parquet(path)
-        self.repaired.unpersist()
-        return require_columns(self.spark.read.parquet(path), UNIFIED_COLUMNS, "unified orders")
+        key = self.fingerprint()
+        path = _WRITTEN.get((key, self.out_dir, "unified")) if key is not None else None
+        if path and os.path.exists(path):
+            return require_columns(self.spark.read.parquet(path), UNIFIED_COLUMNS,
+                                   "unified orders")
+        return self.write_unified()
 
     # -- features ------------------------------------------------------------
     @cached_property

@@ -105,7 +105,7 @@ EMERGENCY_ENRICH_SQL = f"{WITH_REPAIRED},\n{ENRICH_CTES} SELECT * FROM emergency
 
 def unified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both enriched feeds in the 23-column unified table, written and read back."""
-    return WorkOrderRun(spark, data_dir).unified
+    return WorkOrderRun(spark, data_dir).write_unified()
 
 
 UNIFIED_ORDERS_SQL = f"{WITH_UNIFIED} SELECT * FROM unified"
@@ -127,7 +127,7 @@ def unified_orders_of(spark: SparkSession, commercial_path: str | None, emergenc
         paths[EMERGENCY] = emergency_path
     run = WorkOrderRun(spark, "", paths=paths, optional=optional, lookup_path=lookup_path,
                        out_dir=out_dir)
-    return run.unified
+    return run.write_unified()
 
 
 def timeline_anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:

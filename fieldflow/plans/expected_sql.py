@@ -7,11 +7,11 @@ next to the job as a top-level constant composed from these fragments.
 
 from __future__ import annotations
 
-WS = r"'^\s+|\s+$'"
+WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12)"
 
 
 def strip_sql(col: str) -> str:
-    return f"regexp_replace({col}, {WS}, '', 'g')"
+    return f"trim({col}, {WS})"
 
 
 def iso_sql(col: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -46,14 +45,8 @@ _FITTED: dict = {}
 
 
 def _fingerprint(run: WorkOrderRun):
-    parts = []
-    for path in [*sorted(run.paths.values()), run.lookup_path]:
-        if not os.path.exists(path):
-            return None
-        files = [path] if os.path.isfile(path) else sorted(
-            os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs)
-        parts += [(f, os.path.getsize(f), os.path.getmtime(f)) for f in files]
-    return tuple(parts), run.as_of
+    key = run.fingerprint()
+    return None if key is None else (key, run.as_of)
 
 
 class ModelRun:
@@ -363,6 +356,7 @@ def full_refresh(spark: SparkSession, data_dir: str, refit: bool = False) -> Dat
 
     def unified():
         result["unified"] = run.unified_from_written()
+        run.release()
 
     stages = [
         ("lookup_dimensions", lookups),
