@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldflow.functions import day_bucket, month_bucket
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 4,096 registers per group,
+# about 3 KB, within 5% for 95% of groups.
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
