@@ -58,5 +58,6 @@ JOBS = {
     "model_save_reload": modeling.model_save_reload,
     "holdout_regression_metrics": modeling.holdout_regression_metrics,
     "scored_orders": modeling.scored_orders,
+    "travel_preview": modeling.travel_preview,
     "full_refresh": modeling.full_refresh,
 }

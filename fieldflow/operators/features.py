@@ -52,8 +52,19 @@ def horizon_limit(as_of: dt.date, months_ahead: int = 3) -> int:
     return (year - 1970) * 4 + month // 3
 
 
-def add_calendar(df: DataFrame, as_of: dt.date, months_ahead: int = 3) -> DataFrame:
-    """Weekday and month parts, the shifted quarter, the unwrapped future month, the horizon."""
+def shifted_month(month: F.Column, months_ahead: int, wrap: bool = False) -> F.Column:
+    """Month number plus ``months_ahead``: unwrapped (11 + 3 = 14) or wrapped (2)."""
+    if wrap:
+        return (F.pmod(month + months_ahead - 1, F.lit(12)) + 1).cast("int")
+    return (month + months_ahead).cast("int")
+
+
+def add_calendar(df: DataFrame, as_of: dt.date, months_ahead: int = 3,
+                 wrap_months: bool = False) -> DataFrame:
+    """Weekday and month parts, the shifted quarter, the future month, the horizon.
+
+    The future month is left unwrapped (4 to 15) unless ``wrap_months``.
+    """
     future_quarter = quarter_ordinal(add_months_keep_time(F.col("requested_at"), months_ahead))
     return df.withColumns({
         "travel_end_weekday": weekday_monday0(F.col("travel_end")),
@@ -64,7 +75,7 @@ def add_calendar(df: DataFrame, as_of: dt.date, months_ahead: int = 3) -> DataFr
         "request_month": calendar_month(F.col("requested_at")),
         "future_quarter": future_quarter.cast("int"),
     }).withColumns({
-        "future_month": (F.col("request_month") + months_ahead).cast("int"),
+        "future_month": shifted_month(F.col("request_month"), months_ahead, wrap_months),
         "in_horizon": F.coalesce(F.col("future_quarter") <= horizon_limit(as_of, months_ahead),
                                  F.lit(False)),
     })

@@ -325,6 +325,19 @@ def write_scored(m: ModelRun, scored: DataFrame) -> DataFrame:
     return stored
 
 
+def travel_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first scored rows (by request time, crew, order) with actual and predicted travel.
+
+    A quick look at the travel model's output; the limit is the point of it.
+    """
+    m = _model_run(spark, data_dir)
+    scored = score_orders(m)
+    return (scored.orderBy(F.col("requested_at").asc_nulls_last(), F.col("crew").asc_nulls_last(),
+                           F.col("order_no").asc_nulls_last(), F.col("travel_min_pred"))
+            .select("crew", "order_no", "requested_at", "travel_min", "travel_min_pred")
+            .limit(rows))
+
+
 def scored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed work orders scored by all models: the 38-column table, written."""
     m = _model_run(spark, data_dir)

@@ -55,3 +55,12 @@ def test_codes_and_dummies(spark):
     levels = [(r.feature, r.level, r.position) for r in dummy_levels(rows).orderBy("position").collect()]
     assert levels == [("order_type", "T1", 0), ("order_type", "T2", 1), ("city", "B", 2),
                       ("crew", "c2", 3)]
+
+
+def test_shifted_month(spark):
+    from fieldflow.operators.features import shifted_month
+
+    df = spark.createDataFrame([(11,), (12,), (1,)], "m int")
+    plain = [r[0] for r in df.select(shifted_month(F.col("m"), 3)).collect()]
+    wrapped = [r[0] for r in df.select(shifted_month(F.col("m"), 3, wrap=True)).collect()]
+    assert plain == [14, 15, 4] and wrapped == [2, 3, 4]
