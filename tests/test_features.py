@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fieldflow.operators.features import add_calendar, horizon_limit, within_caps
+from fieldflow.operators.features import add_calendar, horizon_limit, shifted_month, within_caps
 from fieldflow.plans.features import add_category_code, dummy_levels, sigma_trim, standardize_features
 
 
@@ -58,8 +58,6 @@ def test_codes_and_dummies(spark):
 
 
 def test_shifted_month(spark):
-    from fieldflow.operators.features import shifted_month
-
     df = spark.createDataFrame([(11,), (12,), (1,)], "m int")
     plain = [r[0] for r in df.select(shifted_month(F.col("m"), 3)).collect()]
     wrapped = [r[0] for r in df.select(shifted_month(F.col("m"), 3, wrap=True)).collect()]
