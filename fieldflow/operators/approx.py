@@ -40,5 +40,5 @@ def approx_quantiles(df: DataFrame, keys: list, value: str, quantiles: list[floa
     """Approximate quantiles of ``value`` per group, from mergeable quantile sketches."""
     est = F.percentile_approx(value, quantiles, accuracy)
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), est.alias("_q"))
-    return grouped.select(*[k if isinstance(k, str) else k for k in grouped.columns[:len(keys)]],
-                          "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    return grouped.select(*grouped.columns[:len(keys)], "n",
+                          *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.schemas import COMMERCIAL_FEED, FeedSpec
+from fieldflow.schemas import FeedSpec
 
 
 def dimension(dims: DataFrame, name: str, key: str, id_name: str) -> DataFrame:
@@ -36,5 +36,3 @@ def attach_ids(lines: DataFrame, dims: DataFrame, spec: FeedSpec,
         out = out.join(hint(dimension(dims, dim_name, key, id_name)), key, how)
     return out
 
-
-__all__ = ["attach_ids", "dimension", "COMMERCIAL_FEED"]

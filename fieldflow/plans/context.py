@@ -25,7 +25,7 @@ from fieldflow.schemas import (
 from fieldflow.session import output_root
 from fieldflow.sources.feeds import feed_paths, read_lines
 from fieldflow.sources.lookup import listed_city_names, lookup_dimensions, sheet_is_small
-from fieldflow.tables import read_table, require_columns, table_path
+from fieldflow.tables import require_columns, table_path
 
 # Stage outputs written by this process, keyed by the raw inputs' identity and
 # the output folder; a later job over unchanged inputs reads them back instead
@@ -196,4 +196,4 @@ def run_for(spark: SparkSession, data_dir: str) -> WorkOrderRun:
     return WorkOrderRun(spark, data_dir)
 
 
-__all__ = ["DEFAULT_AS_OF", "WorkOrderRun", "read_table", "run_for"]
+__all__ = ["DEFAULT_AS_OF", "WorkOrderRun", "run_for"]

@@ -26,7 +26,6 @@ from fieldflow.plans.expected_sql import (
 from fieldflow.schemas import (
     COMMERCIAL,
     EMERGENCY,
-    ENRICHED_COLUMNS,
     UNIFIED_COLUMNS,
     UNIFIED_EXPORT_NAMES,
 )
@@ -218,8 +217,6 @@ WHERE order_no IS NOT NULL AND NOT (channel = 'EMERGENCIAL' AND order_no = 0)
 GROUP BY channel, order_no HAVING count(DISTINCT raw_values) >= 2
 """
 
-__all__ = ["ENRICHED_COLUMNS", "UNIFIED_COLUMNS"]
-
 
 def unified_schema() -> T.StructType:
     """Types of the 23 unified columns, for reading exports back."""

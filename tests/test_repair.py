@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from fieldflow.operators.lookups import attach_ids
 from fieldflow.operators.repair import fill_and_clamp, fix_names, mean_gap
 from fieldflow.operators.workload import attach_counts, city_failures, crew_workload
