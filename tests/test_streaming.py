@@ -11,12 +11,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fieldflow.operators.repair import fix_names, mean_gap, repair_lines
+from fieldflow.plans.context import WorkOrderRun
 from fieldflow.operators.workload import city_failures, crew_workload
-from fieldflow.schemas import COMMERCIAL_FEED, LINE_COLUMNS
+from fieldflow.schemas import COMMERCIAL_FEED, LINE_COLUMNS, UNIFIED_COLUMNS
 from fieldflow.sources.feeds import raw_schema, to_lines
 from fieldflow.streaming.counts import read_counts, start_count_maintenance
 from fieldflow.streaming.ingest import load_new_extracts, read_loaded, start_line_ingest
 from fieldflow.streaming.kpis import start_daily_city_kpis
+from fieldflow.streaming.upsert import merge_new_lines, read_unified
 
 
 def _raw(i, day, source, travel=True, late=False):
@@ -120,3 +122,38 @@ def test_incremental_load_skips_loaded_extracts(spark):
     # Replaying an old extract under its old name loads nothing new.
     assert load_new_extracts(spark, {"COMERCIAL": first.limit(3)}, target) == 0
     assert _rows(read_loaded(spark, target)) == _rows(_batch_lines(both))
+
+
+def _sheet(spark):
+    lists = ["crew", "city", "outcome", "service_type", "service_subtype", "complaint", "cause"]
+    labels = {"crew": ["PRI0000", "PRI0001", "PRI0002"], "city": ["CIDADE - GO", "OUTRA"],
+              "outcome": ["NÃO EFETIVA", "EFETIVA"], "service_type": ["T"],
+              "service_subtype": ["S"], "complaint": ["S"], "cause": ["T"]}
+    rows = []
+    for i in range(3):
+        row = []
+        for name in lists:
+            vals = labels[name]
+            row += [i + 1 if i < len(vals) else None, vals[i] if i < len(vals) else None]
+        rows.append(tuple(row))
+    schema = ", ".join(f"{n}_id bigint, {n} string" for n in lists)
+    return spark.createDataFrame(rows, schema)
+
+
+def test_merge_new_lines_equals_full_build(spark):
+    work = tempfile.mkdtemp(prefix="upsert-")
+    first, second = _waves(spark)
+    sheet = _sheet(spark)
+    sheet.write.parquet(f"{work}/lookup_sheet.parquet")
+    both = first.unionByName(second)
+    both.write.parquet(f"{work}/commercial_orders.parquet")
+    full = WorkOrderRun(spark, work, paths={"COMERCIAL": f"{work}/commercial_orders.parquet"},
+                        out_dir=f"{work}/out").unified_frame().select(*UNIFIED_COLUMNS)
+    load_new_extracts(spark, {"COMERCIAL": first}, f"{work}/lines")
+    merge_new_lines(spark, f"{work}/lines", sheet, f"{work}/unified")
+    load_new_extracts(spark, {"COMERCIAL": both}, f"{work}/lines")
+    merge_new_lines(spark, f"{work}/lines", sheet, f"{work}/unified")
+    merge_new_lines(spark, f"{work}/lines", sheet, f"{work}/unified")  # a rerun changes nothing
+    got = read_unified(spark, f"{work}/unified")
+    assert full.count() > 0
+    assert _rows(got) == _rows(full)
