@@ -26,7 +26,7 @@ def lenient_long(c: Column) -> Column:
 
 
 def commercial_order_number(ref: Column) -> Column:
-    """Commercial order number: the reference when it is all digits, else null."""
+    """Commercial order number: the order_ref text read as a number when all digits, else null."""
     return F.when(ref.rlike("^[0-9]+$"), ref.try_cast("bigint"))
 
 
