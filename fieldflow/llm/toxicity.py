@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -72,13 +71,44 @@ class SentenceModel:
         return float(min(1.0, max(0.0, -np.expm1(clean)))), found
 
 
-def _telling(bags: list[set[str]], labels: list[int], least: float) -> list[str]:
-    """Terms found in toxic texts more often than chance, by ``least`` standard deviations."""
-    toxic = Counter(t for bag, label in zip(bags, labels) if label for t in bag)
-    every = Counter(t for bag in bags for t in bag)
-    share = sum(labels) / len(labels)
-    return sorted(t for t, n in toxic.items()
-                  if n >= 3 and 2 * n > every[t] and n - share * every[t] > least * (share * every[t]) ** 0.5)
+@dataclass
+class _Words:
+    """Each text's sentences as numbers of words, and the numbers of every word's terms."""
+
+    terms: list[str]
+    of_word: list[np.ndarray]
+    word: np.ndarray
+    sentence: np.ndarray
+    owner: np.ndarray
+
+    @staticmethod
+    def read(texts: Iterable[str]) -> "_Words":
+        words: dict[str, int] = {}
+        parts, sizes, owner = [np.zeros(0, "int32")], [], []
+        for doc, text in enumerate(texts):
+            for sentence in _SENTENCE.finditer(text):
+                own = {words.setdefault(w, len(words)) for w in _WORD.findall(sentence[0].lower())}
+                parts.append(np.fromiter(own, "int32", len(own)))
+                sizes.append(len(own))
+                owner.append(doc)
+        terms: dict[str, int] = {}
+        of_word = [np.array([terms.setdefault(t, len(terms)) for t in sorted(_terms(w))], "int32")
+                   for w in words]
+        return _Words(list(terms), of_word, np.concatenate(parts),
+                      np.repeat(np.arange(len(sizes), dtype="int32"), sizes), np.array(owner, "int32"))
+
+    def telling(self, labels: np.ndarray, least: float) -> np.ndarray:
+        """Terms found in toxic texts more often than chance, by ``least`` standard deviations."""
+        every, toxic = np.zeros(len(self.terms), "int64"), np.zeros(len(self.terms), "int64")
+        doc = self.owner[self.sentence]
+        edges = np.searchsorted(doc, np.arange(len(labels) + 1))
+        for label, a, b in zip(labels, edges, edges[1:]):
+            if a < b:
+                own = np.unique(np.concatenate([self.of_word[w] for w in np.unique(self.word[a:b])]))
+                every[own] += 1
+                toxic[own] += label
+        usual = labels.mean() * every
+        return np.flatnonzero((toxic >= 3) & (2 * toxic > every) & (toxic - usual > least * usual ** 0.5))
 
 
 def fit_sentence_model(texts: list[str], labels: list[int], least: float = 4.0, steps: int = 400,
@@ -89,20 +119,23 @@ def fit_sentence_model(texts: list[str], labels: list[int], least: float = 4.0,
     the terms that stand out in toxic texts.  Without both labels, or without
     such terms, every text scores low.
     """
-    bags = [[_terms(s[0]) for s in _SENTENCE.finditer(text)] for text in texts]
-    terms = _telling([set().union(*bag) for bag in bags], labels, least) if sum(labels) else []
     base = -9.0  # texts of thousands of plain sentences still score low
-    if not terms or sum(labels) == len(labels):
+    if not 0 < sum(labels) < len(labels):
+        return SentenceModel(base, {})
+    words = _Words.read(texts)
+    chosen = words.telling(np.array(labels), least)
+    terms, owner = [words.terms[i] for i in chosen], words.owner
+    place = np.full(len(words.terms), -1)
+    place[chosen] = np.arange(len(chosen))
+    known = [own[own >= 0] for own in (place[own] for own in words.of_word)]
+    sizes = np.array([len(own) for own in known], "int64")
+    at = np.flatnonzero(sizes[words.word])
+    if not len(at):
         return SentenceModel(base, {})
-    place = {term: i for i, term in enumerate(terms)}
-    column, row, owner = [], [], []
-    for doc, bag in enumerate(bags):
-        for sentence in bag:
-            known = [place[term] for term in sentence if term in place]
-            column += known
-            row += [len(owner)] * len(known)
-            owner.append(doc)
-    column, row, owner = (np.array(x, "int64") for x in (column, row, owner))
+    column = np.concatenate([known[w] for w in words.word[at]])
+    row = np.repeat(words.sentence[at], sizes[words.word[at]])
+    # words of a sentence that share a stem count it once
+    row, column = np.unique(np.stack([row, column]), axis=1)
     wanted = np.array(labels, float)
     weights, slow, fast = np.full(len(terms), 1.0), 0.0, 0.0
     for step in range(1, steps + 1):
