@@ -13,7 +13,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.chunks import MAX_CACHED_CHUNKS, SPLIT_PATTERN, cut, parse_ranks, read_bytes
+from fieldflow.llm.chunks import (
+    MAX_CACHED_CHUNKS,
+    SPLIT_PATTERN,
+    TEXTS_AT_ONCE,
+    cut,
+    parse_ranks,
+    read_bytes,
+)
 
 
 # Below this, single steps in Python cost less than steps over whole arrays.
@@ -181,15 +188,20 @@ class ByteCodec:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
+        cuts = self.learn(texts)
+        opening, following = self.chunks
+        return [opening[chunks[0]] + b"".join(map(following.__getitem__, chunks[1:]))
+                for chunks in cuts]
+
+    def learn(self, texts: Iterable[str | None]) -> list[list[str]]:
+        """The chunks of every text, after encoding all those not met before."""
         cuts = [cut(text or "") for text in texts]
         if len(self.chunks[1]) + len(self.words) > MAX_CACHED_CHUNKS:
             self.words.clear()
             for known in self.chunks:
                 known.clear()
         self._learn({chunks[0] for chunks in cuts}, {c for chunks in cuts for c in chunks[1:]})
-        opening, following = self.chunks
-        return [opening[chunks[0]] + b"".join(map(following.__getitem__, chunks[1:]))
-                for chunks in cuts]
+        return cuts
 
     def _learn(self, opening: set[str], following: set[str]) -> None:
         new = [[(c, self.split(lead + c)) for c in chunks if c not in known]
@@ -224,7 +236,8 @@ def encoder(df: DataFrame, rank_path: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(shared.value)
         for texts in batches:
-            ids = codec.encode(texts.to_pylist())
+            ids = [own for at in range(0, len(texts), TEXTS_AT_ONCE)
+                   for own in codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())]
             ends = np.cumsum([0, *map(len, ids)], dtype="int64") // 4
             yield pa.ListArray.from_arrays(pa.array(ends.astype("int32")),
                                            pa.array(np.frombuffer(b"".join(ids), "<i4")))
@@ -240,7 +253,9 @@ def decoder(df: DataFrame, rank_path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(shared.value)
         for ids in batches:
-            yield pa.array([codec.decode(row or ()) for row in ids.to_pylist()], pa.binary())
+            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+            yield pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])],
+                           pa.binary())
 
     return decode
 

@@ -18,7 +18,10 @@ from fieldflow.session import checkpoint_root
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Encodings a worker keeps before it starts afresh; a bound on memory, not on results.
-MAX_CACHED_CHUNKS = 1_000_000
+MAX_CACHED_CHUNKS = 300_000
+
+# Texts whose new chunks are met together; bounds what one step adds to the memory.
+TEXTS_AT_ONCE = 2000
 
 _AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")

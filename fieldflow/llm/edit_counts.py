@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldflow.llm.byte_pairs import ByteCodec, codec_of
-from fieldflow.llm.chunks import cut, read_bytes
+from fieldflow.llm.chunks import read_bytes
 
-LEAF_CHARS = 256
+LEAF_CHUNKS = 40
 
 COUNTS = pa.struct([("text", pa.string()), ("n_tokens_before", pa.int64()),
                     ("n_tokens", pa.int64()), ("n_chars_encoded", pa.int64())])
@@ -23,21 +23,18 @@ class TokenTree:
     Leaves meet only at cuts that no token crosses, so their counts add up.
     """
 
-    def __init__(self, text: str, codec: ByteCodec, leaf_chars: int = LEAF_CHARS):
+    def __init__(self, chunks: list[str], codec: ByteCodec, leaf_chunks: int = LEAF_CHUNKS):
+        """``chunks`` come from the codec, which has met them all."""
         self.codec, self.encoded = codec, 0
-        leaves, held, size = [], [], 0
-        for i, chunk in enumerate(cut(text)):
-            held.append(" " + chunk if i else chunk)
-            size += len(held[-1])
-            if size >= leaf_chars:
-                leaves.append("".join(held))
-                held, size = [], 0
-        leaves.append("".join(held))
-        self.leaves = leaves
+        opening, following = codec.chunks
+        counts = [len(opening[chunks[0]]), *map(len, map(following.__getitem__, chunks[1:]))]
+        starts = range(0, len(chunks), leaf_chunks)
+        self.leaves = leaves = [" " * (at > 0) + " ".join(chunks[at:at + leaf_chunks])
+                                for at in starts]
         self.width = 1 << (len(leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
-        for i, (leaf, ids) in enumerate(zip(leaves, codec.encode(leaves)), self.width):
-            self.chars[i], self.tokens[i] = len(leaf), len(ids) // 4
+        for i, (leaf, at) in enumerate(zip(leaves, starts), self.width):
+            self.chars[i], self.tokens[i] = len(leaf), sum(counts[at:at + leaf_chunks]) // 4
         for i in range(self.width - 1, 0, -1):
             self._add_up(i)
 
@@ -118,10 +115,9 @@ def count_after_edits(docs: DataFrame, rank_path: str, key: str = "doc_id", text
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = codec_of(shared.value)
         for texts, changes in batches:
-            rows, texts = [], texts.to_pylist()
-            codec.encode(texts)  # meets the batch's words together, so that the trees only look up
-            for old, own in zip(texts, changes.to_pylist()):
-                tree = TokenTree(old or "", codec)
+            rows = []
+            trees = [TokenTree(chunks, codec) for chunks in codec.learn(texts.to_pylist())]
+            for tree, own in zip(trees, changes.to_pylist()):
                 before = tree.n_tokens
                 for change in own or ():
                     if change:
