@@ -27,7 +27,7 @@ def lenient_long(c: Column) -> Column:
 
 def commercial_order_number(ref: Column) -> Column:
     """Commercial order number: the order_ref text read as a number when all digits, else null."""
-    return F.when(ref.rlike("^[0-9]+$"), ref.try_cast("bigint"))
+    return F.when(ref.rlike(r"^[0-9]+\z"), ref.try_cast("bigint"))
 
 
 def occurrence_order_number(ref: Column) -> Column:

@@ -60,12 +60,17 @@ class ModelRun:
         self.parallelism = parallelism
         self.refit = refit
         self.key = _fingerprint(run)
+        self.fitted: dict = {}
 
     def _cached(self, name: str, fit):
-        key = (self.key, name, repr(self.grid))
-        if self.key is None or self.refit or key not in _FITTED:
-            _FITTED[key] = fit()
-        return _FITTED[key]
+        """Fit a model once in this run, whatever kind of path its inputs have."""
+        if name not in self.fitted:
+            key = (self.key, name, repr(self.grid))
+            known = self.key is not None and not self.refit and key in _FITTED
+            self.fitted[name] = _FITTED[key] if known else fit()
+            if self.key is not None:
+                _FITTED[key] = self.fitted[name]
+        return self.fitted[name]
 
     # -- rows ----------------------------------------------------------------
     @cached_property
@@ -112,8 +117,7 @@ class ModelRun:
 
     def tuned(self) -> tuple[DataFrame, PipelineModel]:
         def fit():
-            folds = assign_fold(self.travel_train(), UNIFIED_COLUMNS).persist(
-                StorageLevel.MEMORY_AND_DISK)
+            folds = assign_fold(self.travel_train(), UNIFIED_COLUMNS)
             table, best = grid_search(self.spark, TRAVEL, folds, self.grid,
                                       parallelism=self.parallelism)
             return table.persist(), best

@@ -37,8 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is read from the
-    session.  Only when nothing is set (a local run or a test) does this pick a
-    fresh folder of its own and register it as the checkpoint directory.
+    session.  Only when nothing is set and the master is local does this pick a
+    fresh folder of its own and register it as the checkpoint directory; on a
+    cluster, where each executor would write to its own disk, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("fieldflow.local.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fieldflow-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("fieldflow.local.checkpoint.dir", root)

@@ -12,6 +12,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -211,7 +212,8 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
             out.append(rec)
         return out
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, EOFError, StopIteration,
-            OSError, zipfile.LargeZipFile):
+            OSError, zipfile.LargeZipFile, zlib.error, TypeError, IndexError, OverflowError,
+            NotImplementedError):
         return [{**base, "status": "unreadable"}]
 
 
@@ -224,12 +226,10 @@ ARROW_SCHEMA = pa.schema(
 
 def _decode_batches(batches):
     for batch in batches:
-        rows = []
         for path, content in zip(batch.column("path").to_pylist(),
                                  batch.column("content").to_pylist()):
-            rows.extend(decode_workbook(path, content or b""))
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist(decode_workbook(path, content or b""),
+                                             schema=ARROW_SCHEMA)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

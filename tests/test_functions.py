@@ -69,3 +69,20 @@ def test_calendar(spark):
 
 def test_round_half_even(spark):
     assert _one(spark, [2.5, 3.5, None, -2.5], round_half_even_or, "double") == [2, 4, -1, -2]
+
+
+def test_order_number_with_a_final_line_break_is_not_all_digits(spark):
+    from fieldflow.functions.text import commercial_order_number
+    rows = spark.createDataFrame([("123",), ("123\n",), (None,)], "ref string")
+    assert [r[0] for r in rows.select(commercial_order_number(rows.ref)).collect()] == [123, None, None]
+
+
+def test_rows_without_a_month_are_kept_when_other_months_change(spark):
+    import datetime as dt
+
+    from fieldflow.streaming.upsert import _in_pairs
+    month = dt.datetime(2023, 5, 1)
+    rows = spark.createDataFrame([("A", month), ("A", None), ("B", None)],
+                                 "channel string, month timestamp")
+    assert rows.where(~_in_pairs([("A", month)])).count() == 2
+    assert rows.where(~_in_pairs([("A", month), ("A", None)])).count() == 1
