@@ -5,27 +5,24 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.chunks import (
-    MAX_CACHED_CHUNKS,
-    SPLIT_PATTERN,
-    TEXTS_AT_ONCE,
-    cut,
-    parse_ranks,
-    read_bytes,
-)
-
+from fieldflow.llm.chunks import SPLIT_PATTERN, parse_ranks, read_bytes
 
 # Below this, single steps in Python cost less than steps over whole arrays.
 FEW_WORDS = 2000
 
+# Words merged in one replay; a bound on memory, not on results.
+WORDS_AT_ONCE = 250_000
+
 
 def merge_few(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
     """What ``MergeReplay`` gives, one position at a time: for few or self-overlapping words."""
@@ -123,7 +120,7 @@ class MergeReplay:
                 self.where[one] = []
             self.where[one].append(at[start:stop])
 
-    def __call__(self, words: list[bytes]) -> list[np.ndarray]:
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of every word; words are not empty."""
         lengths = np.fromiter(map(len, words), "int64", len(words))
         begins = np.cumsum(np.concatenate([[1], lengths[:-1] + 1]))
@@ -166,61 +163,71 @@ class MergeReplay:
             self._index(touched, pair[touched])
 
         kept = np.flatnonzero(token >= 0)
-        cuts = np.searchsorted(kept, begins[1:])
-        encoded = np.split(token[kept].astype("<u4"), cuts)
+        cuts = np.searchsorted(kept, np.append(begins, len(raw))).tolist()
+        ids = token[kept].tolist()
+        encoded = [ids[start:stop] for start, stop in zip(cuts, cuts[1:])]
         rest = sorted(apart)
-        for word, ids in zip(rest, merge_few([words[i] for i in rest], self.ranks)):
-            encoded[word] = np.array(ids, "<u4")
+        for word, own in zip(rest, merge_few([words[i] for i in rest], self.ranks)):
+            encoded[word] = own
         return encoded
 
 
 class ByteCodec:
-    """Encodes texts with one rank file; keeps the encodings of chunks it has met."""
+    """Encodes texts with one rank file: all distinct words of a batch of texts together."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.replay = MergeReplay(ranks)
-        self.words: dict[str, bytes] = {}
-        self.chunks: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
-        self.tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
+        tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers."""
-        cuts = self.learn(texts)
-        opening, following = self.chunks
-        return [opening[chunks[0]] + b"".join(map(following.__getitem__, chunks[1:]))
-                for chunks in cuts]
-
-    def learn(self, texts: Iterable[str | None]) -> list[list[str]]:
-        """The chunks of every text, after encoding all those not met before."""
-        cuts = [cut(text or "") for text in texts]
-        if len(self.chunks[1]) + len(self.words) > MAX_CACHED_CHUNKS:
-            self.words.clear()
-            for known in self.chunks:
-                known.clear()
-        self._learn({chunks[0] for chunks in cuts}, {c for chunks in cuts for c in chunks[1:]})
-        return cuts
-
-    def _learn(self, opening: set[str], following: set[str]) -> None:
-        new = [[(c, self.split(lead + c)) for c in chunks if c not in known]
-               for lead, chunks, known in zip(("", " "), (opening, following), self.chunks)]
-        missing = [word for word in {w for part in new for _, words in part for w in words}
-                   if word not in self.words]
-        raw = [word.encode("utf-8") for word in missing]
-        whole = [self.ranks.get(word) for word in raw]  # a word that is a token needs no merge
-        rest = [word for word, rank in zip(raw, whole) if rank is None]
-        merged = iter(self.replay(rest) if len(rest) > FEW_WORDS else merge_few(rest, self.ranks))
-        for word, rank in zip(missing, whole):
-            ids = [rank] if rank is not None else next(merged)
-            self.words[word] = np.asarray(ids, "<u4").tobytes()
-        for part, known in zip(new, self.chunks):
-            for chunk, words in part:
-                known[chunk] = b"".join(map(self.words.__getitem__, words))
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
+
+    def encode_words(self, words: Iterable[str]) -> pa.ListArray:
+        """Token ids of every word."""
+        raw = [word.encode("utf-8") for word in words]
+        found = [self.ranks.get(word) for word in raw]  # a word that is a token needs no merge
+        rest = [i for i, rank in enumerate(found) if rank is None]
+        ids = [[rank] for rank in found]
+        for start in range(0, len(rest), WORDS_AT_ONCE):
+            some = rest[start:start + WORDS_AT_ONCE]
+            merge = self.replay if len(some) > FEW_WORDS else partial(merge_few, ranks=self.ranks)
+            for i, own in zip(some, merge([raw[i] for i in some])):
+                ids[i] = own
+        ends = np.cumsum([0, *map(len, ids)])
+        flat = np.fromiter(chain.from_iterable(ids), "int32", ends[-1])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+    def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
+        """Token ids of every text; a null text has none."""
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__  # a new word gets the next number
+        parts = [np.zeros(0, "int32")]
+        for text in texts:
+            words = self.split(text or "")
+            parts.append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
+        ends = np.cumsum([len(part) for part in parts])
+        encoded = self.encode_words(numbers).take(pa.array(np.concatenate(parts)))
+        starts = encoded.offsets.to_numpy()[ends]
+        return pa.ListArray.from_arrays(pa.array(starts), encoded.values)
+
+    def distinct_words(self, texts: Iterable[str | None]) -> list[str]:
+        found: set[str] = set()
+        for text in texts:
+            found.update(self.split(text or ""))
+        return list(found)
+
+    def token_counts(self, words: list[str]) -> dict[str, int]:
+        """Number of tokens of every word."""
+        return dict(zip(words, pc.list_value_length(self.encode_words(words)).to_pylist()))
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that every list of token ids stands for."""
+        tokens = self.tokens.take(ids.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+        _, edges, raw = tokens.buffers()
+        starts = np.frombuffer(edges, "int32")[ends] if len(tokens) else np.zeros(len(ends), "int32")
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), raw])
 
 
 @lru_cache(maxsize=2)
@@ -236,11 +243,7 @@ def encoder(df: DataFrame, rank_path: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(shared.value)
         for texts in batches:
-            ids = [own for at in range(0, len(texts), TEXTS_AT_ONCE)
-                   for own in codec.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())]
-            ends = np.cumsum([0, *map(len, ids)], dtype="int64") // 4
-            yield pa.ListArray.from_arrays(pa.array(ends.astype("int32")),
-                                           pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield codec.encode(text.as_py() for text in texts)
 
     return encode
 
@@ -253,9 +256,7 @@ def decoder(df: DataFrame, rank_path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(shared.value)
         for ids in batches:
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            yield pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])],
-                           pa.binary())
+            yield codec.decode(ids)
 
     return decode
 

@@ -1,14 +1,7 @@
-"""Cutting text where a tokenizer always starts a new token, and reusing chunk encodings.
-
-A byte-level split pattern starts a new match at every space that follows a
-character other than white space, whatever stands before it.  Text between two
-such cuts therefore encodes alike everywhere, so each distinct chunk needs
-encoding only once.
-"""
+"""Small helpers that several operators share: rank files, word caches and checkpoints."""
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -17,19 +10,8 @@ from fieldflow.session import checkpoint_root
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Encodings a worker keeps before it starts afresh; a bound on memory, not on results.
-MAX_CACHED_CHUNKS = 300_000
-
-# Texts whose new chunks are met together; bounds what one step adds to the memory.
-TEXTS_AT_ONCE = 2000
-
-_AFTER_SPACE = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S) ")
-
-
-def cut(text: str) -> list[str]:
-    """Chunks of ``text``; a single space belongs between each two of them."""
-    return _CUT.split(text) if _AFTER_SPACE.search(text) else text.split(" ")
+# Words whose results a worker keeps before it starts afresh; a bound on memory, not on results.
+MAX_CACHED_WORDS = 300_000
 
 
 def read_bytes(path: str) -> bytes:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldflow.llm.byte_pairs import ByteCodec, codec_of
 from fieldflow.llm.chunks import read_bytes
 
-LEAF_CHUNKS = 40
+LEAF_WORDS = 50
 
 COUNTS = pa.struct([("text", pa.string()), ("n_tokens_before", pa.int64()),
                     ("n_tokens", pa.int64()), ("n_chars_encoded", pa.int64())])
@@ -20,24 +20,37 @@ COUNTS = pa.struct([("text", pa.string()), ("n_tokens_before", pa.int64()),
 class TokenTree:
     """Leaves of text below a segment tree of character and token sums.
 
-    Leaves meet only at cuts that no token crosses, so their counts add up.
+    Leaves meet only where a space follows another character than white space.
+    A new token always starts there, so the leaves' counts add up.
     """
 
-    def __init__(self, chunks: list[str], codec: ByteCodec, leaf_chunks: int = LEAF_CHUNKS):
-        """``chunks`` come from the codec, which has met them all."""
-        self.codec, self.encoded = codec, 0
-        opening, following = codec.chunks
-        counts = [len(opening[chunks[0]]), *map(len, map(following.__getitem__, chunks[1:]))]
-        starts = range(0, len(chunks), leaf_chunks)
-        self.leaves = leaves = [" " * (at > 0) + " ".join(chunks[at:at + leaf_chunks])
-                                for at in starts]
+    def __init__(self, text: str, codec: ByteCodec, counts: dict[str, int],
+                 leaf_words: int = LEAF_WORDS):
+        """``counts`` gains the tokens of words that it lacks."""
+        self.codec, self.counts, self.encoded = codec, counts, 0
+        words = codec.split(text)
+        starts, at = [0], leaf_words
+        while at < len(words):
+            if words[at][0] == " " and not words[at - 1][-1].isspace():
+                starts.append(at)
+                at += leaf_words
+            else:
+                at += 1
+        parts = [words[a:b] for a, b in zip(starts, [*starts[1:], len(words)])]
+        self.leaves = leaves = ["".join(part) for part in parts]
         self.width = 1 << (len(leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
-        for i, (leaf, at) in enumerate(zip(leaves, starts), self.width):
-            self.chars[i], self.tokens[i] = len(leaf), sum(counts[at:at + leaf_chunks]) // 4
+        for i, (leaf, part) in enumerate(zip(leaves, parts), self.width):
+            self.chars[i], self.tokens[i] = len(leaf), self._count(part)
         for i in range(self.width - 1, 0, -1):
             self._add_up(i)
 
+    def _count(self, words: list[str]) -> int:
+        new = [word for word in words if word not in self.counts]
+        if new:
+            self.counts.update(self.codec.token_counts(new))
+        return sum(map(self.counts.__getitem__, words))
+
     def _add_up(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
         self.tokens[node] = self.tokens[2 * node] + self.tokens[2 * node + 1]
@@ -81,7 +94,7 @@ class TokenTree:
         for i in range(low, high + 1):
             node = i + self.width
             self.chars[node] = len(self.leaves[i])
-            self.tokens[node] = len(self.codec.encode([self.leaves[i]])[0]) // 4
+            self.tokens[node] = self._count(self.codec.split(self.leaves[i]))
             touched.add(node // 2)
         while touched and max(touched):
             for node in touched:
@@ -115,9 +128,10 @@ def count_after_edits(docs: DataFrame, rank_path: str, key: str = "doc_id", text
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = codec_of(shared.value)
         for texts, changes in batches:
-            rows = []
-            trees = [TokenTree(chunks, codec) for chunks in codec.learn(texts.to_pylist())]
-            for tree, own in zip(trees, changes.to_pylist()):
+            rows, counts = [], codec.token_counts(
+                codec.distinct_words(text.as_py() for text in texts))
+            for text, own in zip(texts, changes.to_pylist()):
+                tree = TokenTree(text.as_py() or "", codec, counts)
                 before = tree.n_tokens
                 for change in own or ():
                     if change:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldflow.llm.chunks import MAX_CACHED_CHUNKS, read_bytes, settled
+from fieldflow.llm.chunks import MAX_CACHED_WORDS, read_bytes, settled
 
 # Each length is ranked in this many independent parts, so that a length shared
 # by most documents does not end in one task.
@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
         tokenizer, known = _tokenizer(shared.value)
         for texts in batches:
             words = [(text or "").split(" ") for text in texts.to_pylist()]
-            if len(known) > MAX_CACHED_CHUNKS:
+            if len(known) > MAX_CACHED_WORDS:
                 known.clear()
             new = [word for word in set().union(*words) if word not in known]
             for at in range(0, len(new), 50_000):

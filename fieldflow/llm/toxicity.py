@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.chunks import MAX_CACHED_CHUNKS
+from fieldflow.llm.chunks import MAX_CACHED_WORDS
 from fieldflow.llm.samples import labelled_texts
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -41,7 +41,7 @@ class SentenceModel:
     def weigh(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > MAX_CACHED_CHUNKS:
+            if len(self.known) > MAX_CACHED_WORDS:
                 self.known.clear()
             found = sum(self.weights.get(term, 0.0) for term in _terms(word))
             self.known[word] = found

@@ -61,7 +61,7 @@ def test_merging_many_words_at_once_equals_the_library(tiktoken_ranks):
                       for _ in range(40)) for _ in range(150)] + ["ab" * 900, "\n \n  a"]
     codec = codec_of(read_bytes(tokenizer("byte_bpe_50k.tiktoken")))
     for text, ids in zip(texts, codec.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == tiktoken_ranks.encode_ordinary(text)
+        assert ids.as_py() == tiktoken_ranks.encode_ordinary(text)
 
 
 def test_counts_after_edits_equal_a_fresh_encoding(docs, tiktoken_ranks):
