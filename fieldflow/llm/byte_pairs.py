@@ -6,7 +6,6 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.chunks import SPLIT_PATTERN, parse_ranks, read_bytes
+from fieldflow.llm.chunks import (
+    SPLIT_PATTERN,
+    encode_by_word,
+    id_lists,
+    parse_ranks,
+    read_bytes,
+)
 
 # Below this, single steps in Python cost less than steps over whole arrays.
 FEW_WORDS = 2000
@@ -194,22 +199,11 @@ class ByteCodec:
             merge = self.replay if len(some) > FEW_WORDS else partial(merge_few, ranks=self.ranks)
             for i, own in zip(some, merge([raw[i] for i in some])):
                 ids[i] = own
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter(chain.from_iterable(ids), "int32", ends[-1])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+        return id_lists(ids)
 
     def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
         """Token ids of every text; a null text has none."""
-        numbers: defaultdict[str, int] = defaultdict()
-        numbers.default_factory = numbers.__len__  # a new word gets the next number
-        parts = [np.zeros(0, "int32")]
-        for text in texts:
-            words = self.split(text or "")
-            parts.append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
-        ends = np.cumsum([len(part) for part in parts])
-        encoded = self.encode_words(numbers).take(pa.array(np.concatenate(parts)))
-        starts = encoded.offsets.to_numpy()[ends]
-        return pa.ListArray.from_arrays(pa.array(starts), encoded.values)
+        return encode_by_word(texts, self.split, self.encode_words)
 
     def distinct_words(self, texts: Iterable[str | None]) -> list[str]:
         found: set[str] = set()

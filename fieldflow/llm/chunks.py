@@ -1,9 +1,14 @@
-"""Small helpers that several operators share: rank files, word caches and checkpoints."""
+"""Small helpers that several operators share: encoding by distinct words, rank files and checkpoints."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fieldflow.session import checkpoint_root
@@ -14,6 +19,29 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 MAX_CACHED_WORDS = 300_000
 
 
+def encode_by_word(texts: Iterable[str | None], split: Callable[[str], list[str]],
+                   encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+    """Token ids of every text, from those of its words; a null text counts as empty.
+
+    Texts are held as numbers of words, so each distinct word is kept and encoded once.
+    """
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__  # a new word gets the next number
+    parts = [np.zeros(0, "int32")]
+    for text in texts:
+        words = split(text or "")
+        parts.append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
+    ends = np.cumsum([len(part) for part in parts])
+    encoded = encode(list(numbers)).take(pa.array(np.concatenate(parts)))
+    return pa.ListArray.from_arrays(pa.array(encoded.offsets.to_numpy()[ends]), encoded.values)
+
+
+def id_lists(ids: list[list[int]]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    flat = np.fromiter(chain.from_iterable(ids), "int32", ends[-1])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def read_bytes(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldflow.llm.chunks import MAX_CACHED_WORDS, read_bytes, settled
+from fieldflow.llm.chunks import encode_by_word, id_lists, read_bytes, settled
 
 # Each length is ranked in this many independent parts, so that a length shared
 # by most documents does not end in one task.
 PARTS = 64
 
+# Words given to the tokenizer in one call; a bound on memory, not on results.
+WORDS_AT_ONCE = 50_000
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: bytes):
@@ -28,7 +31,7 @@ def _tokenizer(content: bytes):
 
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return tokenizer
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0,
@@ -46,19 +49,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
 
     @F.arrow_udf("array<binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, known = _tokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
+
+        def encode_words(words: list[str]) -> pa.ListArray:
+            return id_lists([found.ids for at in range(0, len(words), WORDS_AT_ONCE) for found in
+                             tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE],
+                                                         add_special_tokens=False)])
+
         for texts in batches:
-            words = [(text or "").split(" ") for text in texts.to_pylist()]
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-            new = [word for word in set().union(*words) if word not in known]
-            for at in range(0, len(new), 50_000):
-                some = new[at:at + 50_000]
-                known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found
-                             in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)))
-            ids = [b"".join(map(known.__getitem__, own)) + end for own in words]
+            ids = encode_by_word((text.as_py() for text in texts), lambda text: text.split(" "),
+                                 encode_words)
+            flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().tolist()
+            whole = (flat[a:b].tobytes() + end for a, b in zip(ends, ends[1:]))
             yield pa.array([[own[i:i + 4 * length] for i in range(0, len(own), 4 * length)]
-                            for own in ids], pa.list_(pa.binary()))
+                            for own in whole], pa.list_(pa.binary()))
 
     return (docs.select(F.col(key), F.posexplode(encode(F.col(text))).alias("piece", "ids"))
             .select(key, "piece", (F.col("piece").cast("long") * length).alias("start"),
