@@ -170,8 +170,8 @@ def _pack(pieces: list[bytes], holders: np.ndarray) -> bytes:
     batch = pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), pa.array(holders)],
                                        ["piece", "holder"])
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema,
-                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
