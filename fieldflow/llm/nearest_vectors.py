@@ -14,6 +14,9 @@ from fieldflow.llm.chunks import settled
 
 # Vectors hashed by one task; a bucket's vectors travel in blocks of one row each.
 BLOCK_ROWS = 16_384
+# Up to so many vectors of similar length are compared with every query: a query's nearest
+# among few lie at wide angles, where hashes seldom meet.
+FEW = 1024
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -41,10 +44,11 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
         near, np.argsort(-np.take_along_axis(both, near, 1), axis=1, kind="stable"), 1)
 
 
-def _blocks(vectors: DataFrame, tables: int, probes: int, longest: float, even: bool) -> DataFrame:
-    """One row per table, bucket and task: the ids and vectors that fall in the bucket."""
-    query = probes > 1
+def _blocks(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
+    """One row per table, bucket and task: the ids and vectors that fall in the bucket.
 
+    Without tables, all vectors in blocks of at most ``FEW``.
+    """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(batch.column(0).to_pylist(),
                                                         batch.column(1).to_pylist())]
@@ -53,13 +57,10 @@ def _blocks(vectors: DataFrame, tables: int, probes: int, longest: float, even:
             own = [row for row in rows if len(row[1]) == size]
             ids = np.array([i for i, _ in own], "int64")
             values = np.array([vector for _, vector in own], "float64")
-            norm = np.linalg.norm(values, axis=1, keepdims=True)
-            if even:
-                unit = values / norm
-            elif query:
-                unit = np.hstack([values / norm, np.zeros_like(norm)])
-            else:  # one more coordinate turns the largest product into the smallest angle
-                unit = np.hstack([values, np.sqrt(np.maximum(0, longest ** 2 - norm ** 2))]) / longest
+            for at in range(0, 0 if tables else len(own), FEW):
+                out.append({"size": size, "table": 0, "axis": 0, "ids": ids[at:at + FEW].tobytes(),
+                            "vectors": values[at:at + FEW].tobytes()})
+            unit = values / np.linalg.norm(values, axis=1, keepdims=True)
             for table in range(tables):
                 axes = nearest_axes(unit, table, probes)
                 for axis in np.unique(axes):
@@ -87,9 +88,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
                     probes: int = 8, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` rows of largest inner product found for every row where ``is_query`` holds.
 
-    Each of ``tables`` hashes files a vector under its nearest signed axis and
-    looks for a query under its ``probes`` nearest ones; all vectors met there
-    are compared exactly.  Gives query_id, rank (from 1), ``key`` and score, ties
+    Each of ``tables`` hashes files a vector under the signed axis nearest to its
+    direction and looks for a query under its ``probes`` nearest ones; all vectors
+    met there are compared exactly.  Long vectors can have large products at wide
+    angles, so vectors are told apart by length, in steps of a factor of two;
+    where a step holds at most ``FEW``, all of them are compared.  Gives query_id, rank (from 1), ``key`` and score, ties
     to the smaller key; a row is not its own neighbour.  Vectors for which
     ``usable`` is false and rows without a key take no part; vectors of another
     length than the query's are not compared.  Equal vectors are searched once;
@@ -100,10 +103,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
                            F.col(vector).cast("array<double>").alias("vector"))
                    .dropDuplicates(["id"]))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    least, longest = rows.agg(F.min(norm), F.max(norm)).first()
-    if longest is None:
-        least = longest = 1.0
-    even = longest - least <= 1e-6 * longest
+    longest = rows.agg(F.max(norm)).first()[0] or 1.0
+    step = F.coalesce(F.floor(F.log2(F.lit(longest)) - F.log2(norm)), F.lit(0))
     # of equal vectors no more than k + 1 can be among a query's k nearest
     copies = Window.partitionBy("vector").orderBy("id")
     index = settled(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
@@ -125,12 +126,22 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
         return pa.array(out, pa.list_(pa.struct(
             [("query", pa.int64()), ("leader", pa.int64()), ("score", pa.float64())])))
 
-    held = _blocks(index.select("leader", "vector"), tables, 1, longest, even)
-    asked = _blocks(wanted.select("leader", "vector"), tables, probes, longest, even)
-    met = (asked.withColumnsRenamed({"ids": "asked", "vectors": "queries"})
-           .join(held, ["size", "table", "axis"])
-           .select(F.explode(compare("size", "asked", "queries", "ids", "vectors")).alias("met"))
-           .select("met.*").groupBy("query", "leader").agg(F.max("score").alias("score")))
+    def meet(held: DataFrame, tables: int) -> DataFrame:
+        held = _blocks(held.select("leader", "vector"), tables, 1)
+        asked = _blocks(wanted.select("leader", "vector"), tables, probes)
+        return (asked.withColumnsRenamed({"ids": "asked", "vectors": "queries"})
+                .join(held if tables else F.broadcast(held), ["size", "table", "axis"])
+                .select(F.explode(compare("size", "asked", "queries", "ids", "vectors")).alias("met"))
+                .select("met.*"))
+
+    sized = index.select("leader", "vector", F.size("vector").alias("size"), step.alias("step"))
+    steps = sized.groupBy("size", "step").agg((F.count("*") <= FEW).alias("few"))
+    sized = sized.join(F.broadcast(steps), ["size", "step"])
+    met = meet(sized.where("few"), 0)
+    many = sized.where("NOT few")
+    if not many.isEmpty():
+        met = met.unionByName(meet(many, tables))
+    met = met.groupBy("query", "leader").agg(F.max("score").alias("score"))
     first = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = (met.join(index.select("leader", "ids"), "leader")
              .select("query", "score", F.explode("ids").alias("id"))

@@ -212,3 +212,18 @@ def test_nearest_vectors_find_almost_all_and_skip_odd_ones(spark):
     assert {r.query_id for r in found} == set(range(0, 640, 20))
     assert hits >= 0.9 * 320
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_nearest_vectors_of_uneven_lengths(spark):
+    draw = np.random.default_rng(9)
+    vectors = draw.normal(0, 1, (3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1::2] *= draw.uniform(1, 5, (1500, 1))
+    vectors[7] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()}
+    score = vectors[::20] @ vectors.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = {(20 * i, int(j)) for i, own in enumerate(np.argsort(-score, axis=1)[:, :20]) for j in own}
+    assert len(found) == 3000 and len(found & best) >= 0.9 * 3000
