@@ -51,23 +51,22 @@ class SentenceModel:
         """Chance that the text is toxic, and (start, stop, chance) of each likely sentence.
 
         Sentences combine by noisy-or: the text is clean only if each of them is.
-        Without any sentence the chance is 0.
+        Those without a telling word count as clean, so length alone adds nothing;
+        without any other sentence the chance is 0.
         """
         heads, head = self.heads, min(_STEMS)
         telling = {word: self.weigh(word) for word in set(_WORD.findall(text.lower()))
                    if word[:head] in heads}
         telling = {word: weight for word, weight in telling.items() if weight}
-        plain, clean, found = len(_SENTENCE.findall(text)), 0.0, []
+        clean, found = 0.0, []
         for sentence in _SENTENCE.finditer(text) if telling else ():
             words = _WORD.findall(sentence[0].lower())
             if telling.keys().isdisjoint(words):
                 continue
-            plain -= 1
             odds = self.base + sum(telling.get(word, 0.0) for word in set(words))
             clean -= float(np.logaddexp(0.0, odds))
             if odds >= 0:
                 found.append((sentence.start(), sentence.end(), float(1 / (1 + np.exp(-odds)))))
-        clean -= plain * float(np.logaddexp(0.0, self.base))
         return float(min(1.0, max(0.0, -np.expm1(clean)))), found
 
 
@@ -119,7 +118,7 @@ def fit_sentence_model(texts: list[str], labels: list[int], least: float = 4.0,
     the terms that stand out in toxic texts.  Without both labels, or without
     such terms, every text scores low.
     """
-    base = -9.0  # texts of thousands of plain sentences still score low
+    base = -9.0  # one weak word leaves a sentence clean
     if not 0 < sum(labels) < len(labels):
         return SentenceModel(base, {})
     words = _Words.read(texts)
@@ -136,6 +135,8 @@ def fit_sentence_model(texts: list[str], labels: list[int], least: float = 4.0,
     row = np.repeat(words.sentence[at], sizes[words.word[at]])
     # words of a sentence that share a stem count it once
     row, column = np.unique(np.stack([row, column]), axis=1)
+    told, row = np.unique(row, return_inverse=True)  # the other sentences count as clean
+    owner = owner[told]
     wanted = np.array(labels, float)
     weights, slow, fast = np.full(len(terms), 1.0), 0.0, 0.0
     for step in range(1, steps + 1):

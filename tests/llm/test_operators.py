@@ -20,7 +20,7 @@ from fieldflow.llm.page_text import fit_labeller, main_texts
 from fieldflow.llm.quality import fit_quality, quality
 from fieldflow.llm.samples import held_out
 from fieldflow.llm.shared_passages import remove_repeats
-from fieldflow.llm.toxicity import fit_toxicity, toxicity
+from fieldflow.llm.toxicity import fit_sentence_model, fit_toxicity, toxicity
 
 LONG = "one two three four five six seven eight nine ten eleven twelve thirteen " * 400
 TEXTS = ["", None, " ", "a", "  a\n b \t c  ", "Don't stop 123 éé \U0001f642", LONG, LONG,
@@ -115,6 +115,15 @@ def test_classifiers_learn_from_labels_outside_the_held_out_rows(spark):
     assert docs.select(toxicity(empty[0])["score"], quality(empty[1])).count() == len(rows)
 
 
+def test_length_alone_does_not_make_a_text_toxic():
+    # made up: one word stands for an insult
+    texts = [f"Some words here. Number {i} follows{' you grumbler' * (i % 4 == 0)}. The end." for i in range(200)]
+    model = fit_sentence_model(texts, [int(i % 4 == 0) for i in range(200)])
+    plain = "A clean sentence of plain words. " * 20_000
+    assert model.score(plain)[0] < 0.01
+    assert model.score(plain + "You grumbler.")[0] > 0.5
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ("<html><head><title>T</title><script>if (a</p>b) x()</script></head><body><nav><ul><li>"
             "<a href='/'>Home</a><li><a>About</a></ul></nav><article><h1>A  title</h1><p>One &amp; "
