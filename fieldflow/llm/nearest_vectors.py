@@ -17,6 +17,9 @@ BLOCK_ROWS = 16_384
 # Up to so many vectors of similar length are compared with every query: a query's nearest
 # among few lie at wide angles, where hashes seldom meet.
 FEW = 1024
+# Pairs of query and neighbour that a task holds before it drops all but the best of each query.
+HELD_PAIRS = 2_000_000
+PAIR = ["query", "leader", "score"]
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -77,6 +80,18 @@ def _blocks(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
         hashed, "size int, table int, axis int, ids binary, vectors binary")
 
 
+def _best(found: list[tuple[np.ndarray, ...]], most: int) -> tuple[np.ndarray, ...]:
+    """The ``most`` distinct neighbours of largest score of every query."""
+    query, leader, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((-score, leader, query))
+    query, leader, score = query[order], leader[order], score[order]
+    new = np.append(True, (query[1:] != query[:-1]) | (leader[1:] != leader[:-1]))[:len(query)]
+    query, leader, score = query[new], leader[new], score[new]
+    order = np.lexsort((leader, -score, query))
+    near = order[np.arange(len(query)) - np.searchsorted(query, query) < most]
+    return query[near], leader[near], score[near]
+
+
 def usable(vector: str | Column) -> Column:
     """True of vectors that have a direction: not null, not all zero, every component finite."""
     column = F.col(vector) if isinstance(vector, str) else vector
@@ -113,26 +128,33 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     asking = settled(rows.where("asks").join(index, "vector").select("id", "leader"))
     wanted = index.join(asking.select("leader").distinct(), "leader", "left_semi")
 
-    @F.arrow_udf("array<struct<query bigint, leader bigint, score double>>")
-    def compare(sizes: pa.Array, asked: pa.Array, queries: pa.Array, ids: pa.Array,
-                held: pa.Array) -> pa.Array:
-        out = []
-        for size, a, q, b, v in zip(*(x.to_pylist() for x in (sizes, asked, queries, ids, held))):
-            a, b = np.frombuffer(a, "int64"), np.frombuffer(b, "int64")
-            score = np.frombuffer(q).reshape(-1, size) @ np.frombuffer(v).reshape(-1, size).T
-            order = np.lexsort((np.broadcast_to(b, score.shape), -score), axis=1)[:, :k + 1]
-            out.append([{"query": int(a[i]), "leader": int(b[j]), "score": float(score[i, j])}
-                        for i in range(len(a)) for j in order[i]])
-        return pa.array(out, pa.list_(pa.struct(
-            [("query", pa.int64()), ("leader", pa.int64()), ("score", pa.float64())])))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, count = [], 0
+        for batch in batches:
+            for size, a, q, b, v in zip(*batch.columns):
+                a, b = (np.frombuffer(x.as_buffer(), "int64") for x in (a, b))
+                q, v = (np.frombuffer(x.as_buffer()).reshape(-1, size.as_py()) for x in (q, v))
+                score = q @ v.T
+                order = np.lexsort((np.broadcast_to(b, score.shape), -score), axis=1)[:, :k + 1]
+                found.append((np.repeat(a, order.shape[1]), b[order].ravel(),
+                              np.take_along_axis(score, order, 1).ravel()))
+                count += order.size
+                if count > HELD_PAIRS:
+                    found = [_best(found, k + 1)]
+                    count = len(found[0][0])
+                    if 2 * count > HELD_PAIRS:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), PAIR)
+                        found, count = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _best(found, k + 1))), PAIR)
 
     def meet(held: DataFrame, tables: int) -> DataFrame:
         held = _blocks(held.select("leader", "vector"), tables, 1)
         asked = _blocks(wanted.select("leader", "vector"), tables, probes)
         return (asked.withColumnsRenamed({"ids": "asked", "vectors": "queries"})
                 .join(held if tables else F.broadcast(held), ["size", "table", "axis"])
-                .select(F.explode(compare("size", "asked", "queries", "ids", "vectors")).alias("met"))
-                .select("met.*"))
+                .select("size", "asked", "queries", "ids", "vectors")
+                .mapInArrow(compare, "query long, leader long, score double"))
 
     sized = index.select("leader", "vector", F.size("vector").alias("size"), step.alias("step"))
     steps = sized.groupBy("size", "step").agg((F.count("*") <= FEW).alias("few"))

@@ -236,3 +236,13 @@ def test_nearest_vectors_of_uneven_lengths(spark):
     score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
     best = {(20 * i, int(j)) for i, own in enumerate(np.argsort(-score, axis=1)[:, :20]) for j in own}
     assert len(found) == 3000 and len(found & best) >= 0.9 * 3000
+
+
+def test_few_vectors_are_all_ranked(spark):
+    vectors = np.random.default_rng(10).normal(0, 1, (15, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") < 3).orderBy("query_id", "rank").collect()
+    score = vectors @ vectors.T
+    assert [(r.query_id, r.vec_id) for r in found] == [
+        (i, int(j)) for i in range(3) for j in np.argsort(-score[i]) if j != i]
