@@ -236,9 +236,12 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """All workbooks of a (path, content) table, decoded: one row per data row.
 
     Rejected workbooks give one row with ``status`` 'unreadable' or
-    'missing_header' and no cells; decoded rows have status 'ok'.
+    'missing_header' and no cells; decoded rows have status 'ok'.  A listing may
+    be stored in one piece, so its files are first dealt out, one to a task.
     """
-    return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    tasks = max(1, files.count())
+    spread = files.select("path", "content").repartitionByRange(tasks, "path")
+    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

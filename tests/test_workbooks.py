@@ -4,6 +4,8 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from fieldflow.sources.workbooks import decode_workbook, decode_workbooks, decoded_rows, rejected_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -97,3 +99,11 @@ def test_date1904_and_rejections(spark):
     assert decoded_rows(decoded).count() == 1
     reasons = {r.path: r.reason for r in rejected_workbooks(decoded).collect()}
     assert reasons == {"x/comercial/m.xlsx": "missing_header", "x/emergencial/t.xlsx": "unreadable"}
+
+
+def test_each_workbook_is_decoded_in_its_own_task(spark):
+    content = build_workbook([[("s", h) for h in COMMERCIAL_HEADERS], [("s", "crew")]])
+    files = spark.createDataFrame([(f"/comercial/{i}.xlsx", content) for i in range(6)],
+                                  "path string, content binary").coalesce(1)
+    decoded = decode_workbooks(files).select("path", F.spark_partition_id().alias("task"))
+    assert len({row.task for row in decoded.collect()}) == decoded.count() == 6
