@@ -12,10 +12,12 @@ from fieldflow.llm.near_duplicates import near_duplicates
 from fieldflow.llm.nearest_vectors import nearest_vectors
 from fieldflow.llm.packing import pack, token_pieces
 from fieldflow.llm.page_text import fit_labeller, main_texts
+from fieldflow.llm.pair_trees import encode_and_decode
 from fieldflow.llm.quality import fit_quality, quality
 from fieldflow.llm.samples import held_out
 from fieldflow.llm.shared_passages import remove_repeats
 from fieldflow.llm.toxicity import fit_toxicity, toxicity
+from fieldflow.llm.whitening import whiten
 from fieldflow.tables import read_table
 
 
@@ -83,3 +85,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def reencoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids in the 50k byte-level vocabulary and of the text they give back."""
+    coded = encode_and_decode(read_table(spark, data_dir, "documents"),
+                              tokenizer_file("byte_bpe_50k.json"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
