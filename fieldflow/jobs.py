@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldflow.plans import enrich, features, feeds, lookups, modeling, reports
+from fieldflow.plans import enrich, features, feeds, lookups, modeling, reports, visits
 
 JOBS = {
     "feed_parse": feeds.feed_parse,
@@ -40,6 +40,11 @@ JOBS = {
     "feature_standardize": features.feature_standardize,
     "category_dummies": features.category_dummies,
     "fixed_decimal_export": features.fixed_decimal_export,
+    "distinct_visits": visits.distinct_visits,
+    "crew_utilization": visits.crew_utilization,
+    "first_visit_resolution": visits.first_visit_resolution,
+    "open_backlog": visits.open_backlog,
+    "order_history_features": visits.order_history_features,
     "kpi_summary": reports.kpi_summary,
     "kpi_ranking": reports.kpi_ranking,
     "response_sla_breaches": reports.response_sla_breaches,

@@ -41,15 +41,19 @@ class WorkOrderRun:
     """Stages of one refresh, built once and shared by the jobs that need them.
 
     ``paths`` maps a channel to its raw feed; ``optional`` names channels that
-    read as empty when absent.  Outputs go under ``out_dir``.
+    read as empty when absent.  Feeds and a lookup sheet delivered in another
+    form come as ``lines`` (parsed, both channels) and ``sheet`` instead.
+    Outputs go under ``out_dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *, paths: dict | None = None,
                  optional: frozenset = frozenset(), lookup_path: str | None = None,
-                 out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF):
+                 out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF,
+                 lines: DataFrame | None = None, sheet: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.paths = paths or feed_paths(data_dir)
+        self.given_lines, self.given_sheet = lines, sheet
         self.optional = frozenset(optional)
         self.lookup_path = lookup_path or table_path(data_dir, "lookup_sheet")
         self.out_dir = out_dir or output_root(spark, data_dir)
@@ -60,6 +64,8 @@ class WorkOrderRun:
 
         None when an input is not a local path; nothing is then reused.
         """
+        if self.given_lines is not None or self.given_sheet is not None:
+            return None
         parts = []
         for path in [*sorted(self.paths.values()), self.lookup_path]:
             if not os.path.exists(path):
@@ -81,11 +87,15 @@ class WorkOrderRun:
 
         Persisted, so the text is parsed once for the mean gap and the repair.
         """
-        return read_lines(self.spark, self.paths, self.optional).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        lines = self.given_lines
+        if lines is None:
+            lines = read_lines(self.spark, self.paths, self.optional)
+        return lines.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def sheet(self) -> DataFrame:
+        if self.given_sheet is not None:
+            return self.given_sheet
         return self.spark.read.parquet(self.lookup_path)
 
     @cached_property

@@ -75,6 +75,11 @@ LOOKUP_LISTS = [
     "crew", "city", "outcome", "service_type", "service_subtype", "complaint", "cause",
     "plate", "crew_type", "profile", "kind",
 ]
+# Header of each list's labels in lookup workbooks, in the same order; its IDs stand under "ID <header>".
+LOOKUP_HEADERS = [
+    "PREFIXO", "MUNICIPIO", "EFETIVIDADE", "TIPO SERVICO COMERCIAL", "SUBTIPO SERVICO COMERCIAL",
+    "MOTIVO RECLAMACAO EMERGENCIA", "CAUSA", "PLACA", "TIPO EQUIPE", "PERFIL", "TIPO",
+]
 # The seven lists the feeds are joined to.
 USED_LOOKUP_LISTS = LOOKUP_LISTS[:7]
 

@@ -26,10 +26,11 @@ def read_raw_feed(spark: SparkSession, path: str, spec: FeedSpec,
     return require_columns(raw, spec.required + ["source_file", "loaded_at"], spec.table)
 
 
-def to_lines(raw: DataFrame, spec: FeedSpec, raw_values: bool = False) -> DataFrame:
+def to_lines(raw: DataFrame, spec: FeedSpec, raw_values: bool = False,
+             source: tuple[str, ...] = ("source_file", "loaded_at")) -> DataFrame:
     """Shared names, channel tag, parsed times and order numbers; every line kept.
 
-    With ``raw_values`` the eleven raw texts also travel along as one struct,
+    ``source`` names the columns that tell where a line came from.  With ``raw_values`` the eleven raw texts also travel along as one struct,
     for jobs that identify a visit by its values as delivered.
     """
     df = raw.withColumnsRenamed(spec.renames) if spec.renames else raw
@@ -48,10 +49,9 @@ def to_lines(raw: DataFrame, spec: FeedSpec, raw_values: bool = False) -> DataFr
         "order_subtype": F.col("order_subtype"),
         "outcome": F.col("outcome"),
         **{c: parse_feed_time(F.col(c)) for c in TIME_COLUMNS},
-        "source_file": F.col("source_file"),
-        "loaded_at": F.col("loaded_at").cast("timestamp_ntz"),
+        **{c: F.col(c).cast("timestamp_ntz") if c.endswith("loaded_at") else F.col(c) for c in source},
     }
-    out = [cols[c].alias(c) for c in LINE_COLUMNS]
+    out = [cols[c].alias(c) for c in [*LINE_COLUMNS[:-2], *source]]
     return df.select(*out, kept.alias("raw_values")) if raw_values else df.select(*out)
 
 

@@ -13,6 +13,7 @@ import io
 import re
 import zipfile
 import zlib
+from collections.abc import Callable
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -20,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldflow.schemas import COMMERCIAL, EMERGENCY
+from fieldflow.functions import commercial_order_number, lenient_long, occurrence_order_number
+from fieldflow.schemas import (
+    COMMERCIAL,
+    EMERGENCY,
+    LOOKUP_HEADERS,
+    LOOKUP_LISTS,
+    USED_LOOKUP_LISTS,
+)
+from fieldflow.tables import MissingInputError
 
 # Required headers per feed, in shared-column order.
 REQUIRED_HEADERS = {
@@ -186,19 +195,28 @@ def _text_value(cell):
     return value if kind == "text" else _number_text(value)
 
 
+# What reading a damaged workbook may raise.
+DAMAGE = (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, EOFError, StopIteration, OSError,
+          zipfile.LargeZipFile, zlib.error, TypeError, IndexError, OverflowError, NotImplementedError)
+
+
+def _open_sheet(content: bytes):
+    """Column index by header, the rows below the header, and day zero of a first sheet."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    date_styles, epoch = _workbook_settings(zf)
+    rows = _sheet_cells(zf, _first_sheet(zf), _shared_strings(zf), date_styles)
+    first = next(rows, None)
+    headers = {} if first is None else {idx: _text_value(cell) for idx, cell in first[1].items()}
+    return {name: idx for idx, name in headers.items() if name is not None}, rows, epoch
+
+
 def decode_workbook(path: str, content: bytes) -> list[dict]:
     """Rows of one workbook, or a single status row when it is rejected."""
     channel = channel_of(path)
     base = {"path": path, "channel": channel}
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        date_styles, epoch = _workbook_settings(zf)
-        rows = _sheet_cells(zf, _first_sheet(zf), _shared_strings(zf), date_styles)
-        first = next(rows, None)
-        headers = {} if first is None else {
-            idx: _text_value(cell) for idx, cell in first[1].items()}
+        by_name, rows, epoch = _open_sheet(content)
         required = REQUIRED_HEADERS.get(channel)
-        by_name = {name: idx for idx, name in headers.items() if name is not None}
         if required is None or any(h not in by_name for h in required):
             return [{**base, "status": "missing_header"}]
         cols = [by_name[h] for h in required]
@@ -211,12 +229,29 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
                 rec[name] = _time_value(cells.get(idx), epoch)
             out.append(rec)
         return out
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, EOFError, StopIteration,
-            OSError, zipfile.LargeZipFile, zlib.error, TypeError, IndexError, OverflowError,
-            NotImplementedError):
+    except DAMAGE:
         return [{**base, "status": "unreadable"}]
 
 
+def decode_lookup_workbook(path: str, content: bytes) -> list[dict]:
+    """Rows of one lookup workbook as text, or a single status row when it is rejected.
+
+    Lists that no feed is joined to may be absent.
+    """
+    try:
+        by_name, rows, _ = _open_sheet(content)
+        columns = {}
+        for name, header in zip(LOOKUP_LISTS, LOOKUP_HEADERS):
+            columns |= {name: by_name.get(header), f"{name}_id": by_name.get(f"ID {header}")}
+        if any(columns[c] is None for name in USED_LOOKUP_LISTS for c in (name, f"{name}_id")):
+            return [{"path": path, "status": "missing_header"}]
+        return [{"path": path, "status": "ok"}
+                | {name: _text_value(cells.get(idx)) for name, idx in columns.items()}
+                for _, cells in rows]
+    except DAMAGE:
+        return [{"path": path, "status": "unreadable"}]
+
+
 ARROW_SCHEMA = pa.schema(
     [("path", pa.string()), ("status", pa.string()), ("row_no", pa.int32()),
      ("channel", pa.string())]
@@ -224,24 +259,49 @@ ARROW_SCHEMA = pa.schema(
     + [(c, pa.timestamp("us")) for c in TIME_FIELDS])
 
 
-def _decode_batches(batches):
-    for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(),
-                                 batch.column("content").to_pylist()):
-            yield pa.RecordBatch.from_pylist(decode_workbook(path, content or b""),
-                                             schema=ARROW_SCHEMA)
+def _decoded(files: DataFrame, decode: Callable[[str, bytes], list[dict]], arrow: pa.Schema,
+             schema: T.StructType) -> DataFrame:
+    """``decode`` applied to every file of a listing, each file in one task.
+
+    A listing may be stored in one piece, so its files are first dealt out by path.
+    """
+    def batches_of(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(),
+                                     batch.column("content").to_pylist()):
+                yield pa.RecordBatch.from_pylist(decode(path, content or b""), schema=arrow)
+
+    tasks = max(1, files.count())
+    spread = files.select("path", "content").repartitionByRange(tasks, "path")
+    return spread.mapInArrow(batches_of, schema)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """All workbooks of a (path, content) table, decoded: one row per data row.
 
     Rejected workbooks give one row with ``status`` 'unreadable' or
-    'missing_header' and no cells; decoded rows have status 'ok'.  A listing may
-    be stored in one piece, so its files are first dealt out, one to a task.
+    'missing_header' and no cells; decoded rows have status 'ok'.
     """
-    tasks = max(1, files.count())
-    spread = files.select("path", "content").repartitionByRange(tasks, "path")
-    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return _decoded(files, decode_workbook, ARROW_SCHEMA, DECODED_SCHEMA)
+
+
+def decode_lookup_sheet(files: DataFrame) -> DataFrame:
+    """The lookup sheet held by the workbooks of a (path, content) table: (id, label) lists side by side.
+
+    IDs that are not numbers become null.  Every lookup workbook is needed, so a
+    rejected one, or none at all, stops the job before any feed is read.
+    """
+    names = [c for name in LOOKUP_LISTS for c in (f"{name}_id", name)]
+    texts = ["path", "status", *names]
+    decoded = _decoded(files, decode_lookup_workbook, pa.schema([(c, pa.string()) for c in texts]),
+                       T.StructType([T.StructField(c, T.StringType()) for c in texts])).persist()
+    rejected = decoded.where("status <> 'ok'").select("path", "status").first()
+    if rejected:
+        raise MissingInputError(f"lookup workbook {rejected.path} is rejected: {rejected.status}")
+    if decoded.isEmpty():
+        raise MissingInputError("no lookup workbook holds any row")
+    return decoded.select(*(lenient_long(F.col(c)).alias(c) if c.endswith("_id") else F.col(c)
+                            for c in names))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
@@ -251,3 +311,14 @@ def decoded_rows(decoded: DataFrame) -> DataFrame:
 def rejected_workbooks(decoded: DataFrame) -> DataFrame:
     return (decoded.where(F.col("status") != "ok")
             .select("path", F.col("status").alias("reason")).distinct())
+
+
+def workbook_lines(decoded: DataFrame) -> DataFrame:
+    """Decoded rows in the line layout of the feeds; their workbook is the source file."""
+    ref = F.col("order_ref")
+    order_no = (F.when(F.col("channel") == COMMERCIAL, commercial_order_number(ref))
+                .otherwise(occurrence_order_number(ref)))
+    return decoded_rows(decoded).select(
+        "channel", "crew", "order_ref", order_no.alias("order_no"), "city", "order_type",
+        "order_subtype", "outcome", *TIME_FIELDS, F.col("path").alias("source_file"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
