@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldflow.plans import enrich, features, feeds, lookups, modeling, reports, visits
+from fieldflow.plans import enrich, features, feeds, forecasts, lookups, modeling, reports, visits
 
 JOBS = {
     "feed_parse": feeds.feed_parse,
@@ -59,6 +59,8 @@ JOBS = {
     "model_ideal_time": modeling.model_ideal_time,
     "scenario_score": modeling.scenario_score,
     "model_travel": modeling.model_travel,
+    "response_backtest": forecasts.response_backtest,
+    "outcome_forecast": forecasts.outcome_forecast,
     "grid_search_travel": modeling.grid_search_travel,
     "model_save_reload": modeling.model_save_reload,
     "holdout_regression_metrics": modeling.holdout_regression_metrics,

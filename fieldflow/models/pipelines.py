@@ -6,6 +6,7 @@ learning rate r of the usual formulation is ``stepSize = r / 2`` here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -142,11 +143,12 @@ def add_travel_inputs(df: DataFrame) -> DataFrame:
 OUTCOME_SETTINGS = BoostSettings(100, 0.2, 6)
 
 
-def outcome_pipeline(settings: BoostSettings = OUTCOME_SETTINGS) -> Pipeline:
+def outcome_pipeline(settings: BoostSettings = OUTCOME_SETTINGS,
+                     features: Sequence[str] = BASE_FEATURES) -> Pipeline:
     p = "_m_outcome_"
     return Pipeline(stages=[
-        _cast_stage(BASE_FEATURES, -1.0, p),
-        VectorAssembler(inputCols=[f"{p}{c}" for c in BASE_FEATURES], outputCol=f"{p}vec"),
+        _cast_stage(features, -1.0, p),
+        VectorAssembler(inputCols=[f"{p}{c}" for c in features], outputCol=f"{p}vec"),
         GBTClassifier(featuresCol=f"{p}vec", labelCol="_m_label_outcome",
                       predictionCol="outcome_pred", maxIter=settings.trees,
                       stepSize=step_size(settings.learning_rate), maxDepth=settings.depth,
