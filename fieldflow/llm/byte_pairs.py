@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from fieldflow.llm.chunks import (
     SPLIT_PATTERN,
-    encode_by_word,
-    id_lists,
+    WordEncoder,
+    packed,
     parse_ranks,
     read_bytes,
+    unpacked,
 )
 
 # Below this, single steps in Python cost less than steps over whole arrays.
@@ -178,7 +179,7 @@ class MergeReplay:
 
 
 class ByteCodec:
-    """Encodes texts with one rank file: all distinct words of a batch of texts together."""
+    """Encodes texts with one rank file: all new words of a slice of texts together."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
@@ -187,8 +188,9 @@ class ByteCodec:
         for token, rank in ranks.items():
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.binary())
+        self.texts = WordEncoder(self.split, lambda words: packed(self.encode_words(words)))
 
-    def encode_words(self, words: Iterable[str]) -> pa.ListArray:
+    def encode_words(self, words: Iterable[str]) -> list[list[int]]:
         """Token ids of every word."""
         raw = [word.encode("utf-8") for word in words]
         found = [self.ranks.get(word) for word in raw]  # a word that is a token needs no merge
@@ -199,11 +201,11 @@ class ByteCodec:
             merge = self.replay if len(some) > FEW_WORDS else partial(merge_few, ranks=self.ranks)
             for i, own in zip(some, merge([raw[i] for i in some])):
                 ids[i] = own
-        return id_lists(ids)
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
         """Token ids of every text; a null text has none."""
-        return encode_by_word(texts, self.split, self.encode_words)
+        return unpacked(self.texts(texts))
 
     def distinct_words(self, texts: Iterable[str | None]) -> list[str]:
         found: set[str] = set()
@@ -213,7 +215,7 @@ class ByteCodec:
 
     def token_counts(self, words: list[str]) -> dict[str, int]:
         """Number of tokens of every word."""
-        return dict(zip(words, pc.list_value_length(self.encode_words(words)).to_pylist()))
+        return dict(zip(words, map(len, self.encode_words(words))))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that every list of token ids stands for."""
@@ -229,38 +231,22 @@ def codec_of(rank_file: bytes) -> ByteCodec:
     return ByteCodec(parse_ranks(rank_file))
 
 
-def encoder(df: DataFrame, rank_path: str):
-    """A function of a text column that gives its token ids, array<int>."""
-    shared = df.sparkSession.sparkContext.broadcast(read_bytes(rank_path))
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_of(shared.value)
-        for texts in batches:
-            yield codec.encode(text.as_py() for text in texts)
-
-    return encode
-
-
-def decoder(df: DataFrame, rank_path: str):
-    """A function of an array<int> column of token ids that gives the bytes they stand for."""
-    shared = df.sparkSession.sparkContext.broadcast(read_bytes(rank_path))
-
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_of(shared.value)
-        for ids in batches:
-            yield codec.decode(ids)
-
-    return decode
-
-
 def encode_texts(docs: DataFrame, rank_path: str, key: str = "doc_id",
                  text: str | Column = "text") -> DataFrame:
-    """``key`` and ``ids`` (array<int>) of every row of ``docs``.
+    """``key``, ``ids`` (array<int>) and ``decoded`` (binary) of every row of ``docs``.
 
-    A null or empty text has no ids.  Rows are independent, so null or repeated
-    keys and repeated rows each give their own row; other columns are not read.
+    ``decoded`` are the bytes that the ids stand for.  A null or empty text has no
+    ids.  Rows are independent, so null or repeated keys and repeated rows each
+    give their own row; other columns are not read.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(read_bytes(rank_path))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_of(shared.value)
+        for texts in batches:
+            ids = codec.encode(text.as_py() for text in texts)
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
     column = F.col(text) if isinstance(text, str) else text
-    return docs.select(F.col(key), encoder(docs, rank_path)(column).alias("ids"))
+    return docs.select(F.col(key), both(column).alias("coded")).select(key, "coded.*")

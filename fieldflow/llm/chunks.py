@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -16,30 +15,59 @@ from fieldflow.session import checkpoint_root
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Words whose results a worker keeps before it starts afresh; a bound on memory, not on results.
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 400_000
 
+# Characters of text split into words at once; a bound on memory, not on texts.
+CHARS_AT_ONCE = 2_000_000
 
-def encode_by_word(texts: Iterable[str | None], split: Callable[[str], list[str]],
-                   encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
-    """Token ids of every text, from those of its words; a null text counts as empty.
 
-    Texts are held as numbers of words, so each distinct word is kept and encoded once.
+class WordEncoder:
+    """Encodes texts word by word and keeps the ids of words already met.
+
+    ``encode`` gives the packed ids of a list of words: unsigned 32-bit
+    little-endian numbers.  Texts are taken a slice at a time, and the new words of
+    a slice are encoded together.
     """
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__  # a new word gets the next number
-    parts = [np.zeros(0, "int32")]
-    for text in texts:
-        words = split(text or "")
-        parts.append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
-    ends = np.cumsum([len(part) for part in parts])
-    encoded = encode(list(numbers)).take(pa.array(np.concatenate(parts)))
-    return pa.ListArray.from_arrays(pa.array(encoded.offsets.to_numpy()[ends]), encoded.values)
-
-
-def id_lists(ids: list[list[int]]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = np.fromiter(chain.from_iterable(ids), "int32", ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+    def __init__(self, split: Callable[[str], list[str]],
+                 encode: Callable[[list[str]], Iterable[bytes]]):
+        self.split, self.encode = split, encode
+        self.known: dict[str, bytes] = {}
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+        new = list(set(chain.from_iterable(texts)).difference(self.known))
+        self.known.update(zip(new, self.encode(new)))
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > MAX_CACHED_WORDS:
+            self.known = {}
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of every text; a null text has none."""
+        waiting: list[list[str]] = []
+        chars = 0
+        for text in texts:
+            waiting.append(self.split(text or ""))
+            chars += len(text or "")
+            if chars > CHARS_AT_ONCE:
+                yield from self._joined(waiting)
+                waiting, chars = [], 0
+        yield from self._joined(waiting)
+
+
+def packed(ids: list[list[int]]) -> Iterator[bytes]:
+    """Each list as unsigned 32-bit little-endian numbers."""
+    ends = np.cumsum([0, *map(len, ids)]).tolist()
+    raw = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
+    return (raw[4 * start:4 * stop] for start, stop in zip(ends, ends[1:]))
+
+
+def unpacked(ids: Iterable[bytes]) -> pa.ListArray:
+    """Packed ids as lists of numbers."""
+    ids = list(ids)
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
 def read_bytes(path: str) -> bytes:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldflow.llm.chunks import encode_by_word, id_lists, read_bytes, settled
+from fieldflow.llm.chunks import WordEncoder, packed, read_bytes, settled
 
 # Each length is ranked in this many independent parts, so that a length shared
 # by most documents does not end in one task.
@@ -22,8 +22,8 @@ PARTS = 64
 WORDS_AT_ONCE = 50_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(content: bytes):
+@lru_cache(maxsize=1)
+def _encoder(content: bytes) -> WordEncoder:
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -31,7 +31,13 @@ def _tokenizer(content: bytes):
 
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
     tokenizer.encode_special_tokens = True
-    return tokenizer
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            found = tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)
+            yield from packed([one.ids for one in found])
+
+    return WordEncoder(lambda text: text.split(" "), encode)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0,
@@ -49,20 +55,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
 
     @F.arrow_udf("array<binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(shared.value)
-
-        def encode_words(words: list[str]) -> pa.ListArray:
-            return id_lists([found.ids for at in range(0, len(words), WORDS_AT_ONCE) for found in
-                             tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE],
-                                                         add_special_tokens=False)])
-
+        encoder = _encoder(shared.value)
         for texts in batches:
-            ids = encode_by_word((text.as_py() for text in texts), lambda text: text.split(" "),
-                                 encode_words)
-            flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().tolist()
-            whole = (flat[a:b].tobytes() + end for a, b in zip(ends, ends[1:]))
-            yield pa.array([[own[i:i + 4 * length] for i in range(0, len(own), 4 * length)]
-                            for own in whole], pa.list_(pa.binary()))
+            whole = (ids + end for ids in encoder(text.as_py() for text in texts))
+            yield pa.array(([own[i:i + 4 * length] for i in range(0, len(own), 4 * length)]
+                            for own in whole), pa.list_(pa.binary()))
 
     return (docs.select(F.col(key), F.posexplode(encode(F.col(text))).alias("piece", "ids"))
             .select(key, "piece", (F.col("piece").cast("long") * length).alias("start"),

@@ -10,9 +10,8 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.chunks import MAX_CACHED_WORDS, SPLIT_PATTERN, read_bytes
+from fieldflow.llm.chunks import SPLIT_PATTERN, WordEncoder, read_bytes
 
 NO_PAIR = 1 << 62
 # A leaf is rank * PLACES + place, so that of equal ranks the leftmost is least.
@@ -29,9 +28,6 @@ PLACES = 1 << 32
 # Words of at most so many bytes are merged side by side; arrays do not pay for a lone long word.
 SHORT_WORD = 64
 
-# Characters of text split into words at once; a bound on memory, not on texts.
-CHARS_AT_ONCE = 2_000_000
-
 # Bytes that vocabulary files write as the character of the same number; the
 # others follow, in order, from character 256 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -176,24 +172,26 @@ class PairTreeCodec:
             f"({re.escape(token)})" for token in sorted(own, key=len, reverse=True))) if own else None
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.ranks = PairRanks(self.merges, len(self.tokens))
-        self.words: dict[str, bytes] = dict(self.own)  # packed ids of words already met
+        #: Each text's ids as unsigned 32-bit little-endian numbers; none for a null text.
+        self.encode = WordEncoder(self._split, self._encode_words)
 
-    def _split(self, text: str | None) -> list[str]:
-        parts = self.apart.split(text or "") if self.apart else [text or ""]
+    def _split(self, text: str) -> list[str]:
+        parts = self.apart.split(text) if self.apart else [text]
         return [word for part in parts if part
                 for word in ([part] if part in self.own else self.split(part))]
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Encode the words not met before, those of similar length together."""
-        alike: defaultdict[int, list[tuple[str, bytes]]] = defaultdict(list)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of every word, those of similar length together."""
+        found = [self.own.get(word) for word in words]
+        alike: defaultdict[int, list[tuple[int, bytes]]] = defaultdict(list)
         of_byte = np.array(self.of_byte)
-        for word in set(words).difference(self.words):
+        for i, word in enumerate(words):
             raw = word.encode("utf-8")
-            if len(raw) <= SHORT_WORD:
-                alike[1 << max(len(raw) - 2, 0).bit_length()].append((word, raw))
-            else:
+            if found[i] is None and len(raw) <= SHORT_WORD:
+                alike[1 << max(len(raw) - 2, 0).bit_length()].append((i, raw))
+            elif found[i] is None:
                 ids = merge_word(of_byte[np.frombuffer(raw, "uint8")].tolist(), self.merges)
-                self.words[word] = np.array(ids, "<u4").tobytes()
+                found[i] = np.array(ids, "<u4").tobytes()
         for width, some in alike.items():
             lengths = np.fromiter((len(raw) for _, raw in some), "int64", len(some))
             ids = np.full((len(some), width + 1), -1)
@@ -202,24 +200,9 @@ class PairTreeCodec:
             ids = merge_words(ids, self.ranks)
             packed = ids[ids >= 0].astype("<u4").tobytes()
             ends = np.cumsum((ids >= 0).sum(1) * 4).tolist()
-            for (word, _), start, end in zip(some, [0, *ends], ends):
-                self.words[word] = packed[start:end]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Each text's ids as unsigned 32-bit little-endian numbers; none for a null text."""
-        waiting: list[list[str]] = []
-        chars = 0
-        for text in chain(texts, [Ellipsis]):
-            if text is not Ellipsis:
-                waiting.append(self._split(text))
-                chars += len(text or "")
-            if text is Ellipsis or chars > CHARS_AT_ONCE:
-                self._learn(chain.from_iterable(waiting))
-                for words in waiting:
-                    yield b"".join(map(self.words.__getitem__, words))
-                waiting, chars = [], 0
-                if len(self.words) > MAX_CACHED_WORDS:
-                    self.words = dict(self.own)
+            for (i, _), start, end in zip(some, [0, *ends], ends):
+                found[i] = packed[start:end]
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text that packed ids stand for; broken characters become U+FFFD."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldflow.llm.byte_pairs import decoder, encode_texts
+from fieldflow.llm.byte_pairs import encode_texts
 from fieldflow.llm.near_duplicates import near_duplicates
 from fieldflow.llm.nearest_vectors import nearest_vectors
 from fieldflow.llm.packing import pack, token_pieces
@@ -70,7 +70,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoder(encoded, path)("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from fieldflow.llm.byte_pairs import codec_of, decoder, encode_texts
+from fieldflow.llm.byte_pairs import codec_of, encode_texts
 from fieldflow.llm.chunks import SPLIT_PATTERN, parse_ranks, read_bytes
 from fieldflow.llm.components import connected_components
 from fieldflow.llm.edit_counts import count_after_edits
@@ -48,10 +48,10 @@ def tiktoken_ranks():
 
 def test_encoding_equals_the_library_and_decodes_back(docs, tiktoken_ranks):
     path = tokenizer("byte_bpe_50k.tiktoken")
-    found = encode_texts(docs, path).withColumn("raw", decoder(docs, path)("ids")).collect()
+    found = encode_texts(docs, path).collect()
     assert {r.doc_id: r.ids for r in found} == {
         i: tiktoken_ranks.encode_ordinary(text or "") for i, text in enumerate(TEXTS)}
-    assert all(bytes(r.raw) == (TEXTS[r.doc_id] or "").encode() for r in found)
+    assert all(bytes(r.decoded) == (TEXTS[r.doc_id] or "").encode() for r in found)
     assert encode_texts(docs.limit(0), path).count() == 0
 
 
