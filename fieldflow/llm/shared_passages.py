@@ -9,12 +9,13 @@ holds.  A block sends each distinct piece once, however many copies it has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GRAM = 8
 BLOCK_BYTES = 8_000_000
@@ -177,7 +178,7 @@ def _pack(pieces: list[bytes], holders: np.ndarray) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Texts without the bytes that a document with a smaller key already holds.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a
@@ -185,21 +186,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id",
     the input.  Gives ``key``, ``kept`` (binary), ``n_bytes``, ``n_removed`` and
     ``n_spans``, the number of runs removed.  Null texts count as empty; a null
     key counts as greater than any other; rows of equal keys do not shorten each
-    other; other columns are not read.
+    other.  Columns named in ``carry`` come along in the struct ``carried``; others
+    are not read.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"),
-                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+                       F.struct(*(carry or [F.lit(True).alias("none")])).alias("carried"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     buckets = 4 * blocks
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
     last_key = 2 ** 63 - 1
 
-    def read(table: pa.Table) -> tuple[list, np.ndarray, list[bytes]]:
-        rows = sorted(zip(table["id"].to_pylist(), table["text"].to_pylist()),
-                      key=lambda row: (row[0] is None, row[0] or 0, row[1]))
-        ids = [last_key if i is None else i for i, _ in rows]
-        return [i for i, _ in rows], np.array(ids, "int64"), [t for _, t in rows]
+    def read(table: pa.Table) -> tuple[pa.Table, np.ndarray, list[bytes]]:
+        ids, texts = table["id"].to_pylist(), table["text"].to_pylist()
+        order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i]))
+        keys = [last_key if ids[i] is None else ids[i] for i in order]
+        rows = table.select(["id", "carried"]).take(pa.array(order, pa.int64()))
+        return rows, np.array(keys, "int64"), [texts[i] for i in order]
 
     def send(table: pa.Table) -> pa.Table:
         _, ids, texts = read(table)
@@ -243,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id",
         return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("spans", pa.binary())]))
 
     def apply(table: pa.Table, told: pa.Table) -> pa.Table:
-        names, ids, texts = read(table)
+        rows, ids, texts = read(table)
         buffer, starts, first, last, owner, piece, _, _, _, holder = _distinct(ids, texts, length, buckets)
         edge = np.zeros(len(buffer) + 1, "int32")
 
@@ -264,18 +268,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id",
         gone = np.cumsum(edge[:starts[-1]]) > 0
         raw = np.frombuffer(buffer, "uint8")[:starts[-1]]
         out = []
-        for name, a, b in zip(names, starts, starts[1:]):
+        for a, b in zip(starts, starts[1:]):
             cut = gone[a:b]
             removed = int(cut.sum())
-            out.append({"id": name, "n_bytes": int(b - a), "n_removed": removed,
+            out.append({"n_bytes": int(b - a), "n_removed": removed,
                         "n_spans": int(cut[0]) + int((cut[1:] & ~cut[:-1]).sum()) if removed else 0,
                         "kept": raw[a:b][~cut].tobytes() if removed else buffer[a:b]})
-        return pa.Table.from_pylist(out, pa.schema([("id", pa.int64()), ("kept", pa.binary()),
-                                                    ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                                                    ("n_spans", pa.int64())]))
+        found = pa.Table.from_pylist(out, pa.schema([("kept", pa.binary()), ("n_bytes", pa.int64()),
+                                                     ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+        return pa.table([*rows.columns, *found.columns], [*rows.column_names, *found.column_names])
 
     told = (docs.groupBy("block").applyInArrow(send, "bucket long, block long, first long, pieces binary")
             .groupBy("bucket").applyInArrow(match, "block long, spans binary"))
-    return (docs.groupBy("block").cogroup(told.groupBy("block"))
-            .applyInArrow(apply, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
-            .withColumnRenamed("id", key))
+    schema = T.StructType([docs.schema["id"], docs.schema["carried"], *(
+        T.StructField(name, kind) for name, kind in (
+            ("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()),
+            ("n_spans", T.LongType())))])
+    found = docs.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(apply, schema)
+    return (found if carry else found.drop("carried")).withColumnRenamed("id", key)
