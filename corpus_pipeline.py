@@ -8,10 +8,8 @@ executor costs at most one stage's work.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,22 +24,25 @@ from fieldflow.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents less likely toxic than not."""
+    """Documents less likely toxic than not; null and empty texts are clean."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity(model)["score"] < 0.5)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose chance of good quality is at least 0.3."""
+    """Documents whose chance of good quality is at least 0.3; a null text is scored as an empty one."""
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality(model) >= 0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of least doc_id in each near-duplicate group; rows without a doc_id stay."""
+    """The document of least doc_id in each near-duplicate group; rows without a doc_id stay.
+
+    Of rows equal in doc_id and text one stays.  Null and empty texts are copies of each other.
+    """
     found = near_duplicates(docs.where("doc_id IS NOT NULL"))
     chosen = found.where("doc_id = component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    once = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
     columns = docs.columns
     kept = docs.join(chosen, "doc_id", "left_semi").select(
         F.struct(*columns).alias("row"), F.row_number().over(once).alias("number"))
@@ -50,23 +51,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that earlier ones hold; characters cut in part go as well."""
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([raw.decode("utf-8", "ignore") for raw in batch.to_pylist()], pa.string())
+    """Documents without passages that earlier ones hold; characters cut in part go as well.
+
+    A null text becomes empty.  Rows of equal doc_id are cut each on its own.
+    """
+    rest = remove_repeats(docs, carry=[c for c in docs.columns if c != "text"])
+    kept, cut = F.col("kept").cast("string"), F.col("n_removed") > 0
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(
+        F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
 
-    cut = (remove_repeats(docs.where("doc_id IS NOT NULL")).where("n_removed > 0")
-           .dropDuplicates(["doc_id"]).select("doc_id", decoded("kept").alias("_kept")))
-    text = F.coalesce("_kept", "text")
-    return docs.join(cut, "doc_id", "left").select(
-        *(text.alias(c) if c == "text"
-          else F.when(F.col("_kept").isNull(), F.col(c)).otherwise(F.length(text)).alias(c)
-          if c == "n_chars" else F.col(c) for c in docs.columns))
+    def column(name: str) -> Column:
+        old = F.col(f"carried.`{name}`")
+        return text if name == "text" else F.when(cut, F.length(text)).otherwise(old) if name == "n_chars" else old
+
+    return rest.select(*(column(c).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents with their ids and their places in sequences of 2048 tokens."""
+    """Pieces of all documents with their ids and their places in sequences of 2048 tokens.
+
+    A null text is packed like an empty one, as its end mark alone.
+    """
     return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json")), ["doc_id", "piece", "ids"])
 
 
