@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,8 @@ from fieldflow.session import checkpoint_root
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Words whose results a worker keeps before it starts afresh; a bound on memory, not on results.
+# Words whose ids a worker keeps; a bound on memory, not on results.  Beyond it the half that came
+# first stays, as frequent words come early.
 MAX_CACHED_WORDS = 400_000
 
 # Characters of text split into words at once; a bound on memory, not on texts.
@@ -40,7 +41,7 @@ class WordEncoder:
         for words in texts:
             yield b"".join(map(self.known.__getitem__, words))
         if len(self.known) > MAX_CACHED_WORDS:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), MAX_CACHED_WORDS // 2))
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Packed ids of every text; a null text has none."""

@@ -32,11 +32,20 @@ def _encoder(content: bytes) -> WordEncoder:
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
     tokenizer.encode_special_tokens = True
 
-    def encode(words: list[str]) -> Iterator[bytes]:
+    def encode_apart(words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), WORDS_AT_ONCE):
             found = tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)
             yield from packed([one.ids for one in found])
 
+    marks = dict(zip(".,", encode_apart([".", ","])))
+
+    def encode(words: list[str]) -> list[bytes]:
+        # the tokenizer parts letters from marks, so "end" serves for "end." and "end," as well
+        bare = [word[:-1] if word[-1:] in marks and word[-2:-1].isalpha() else word for word in words]
+        distinct = list(set(bare))
+        ids = dict(zip(distinct, encode_apart(distinct)))
+        return [ids[own] if own is word else ids[own] + marks[word[-1]] for own, word in zip(bare, words)]
+
     return WordEncoder(lambda text: text.split(" "), encode)
 
 

@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fieldflow.llm.byte_pairs import codec_of, encode_texts
 from fieldflow.llm.chunks import SPLIT_PATTERN, parse_ranks, read_bytes
@@ -246,3 +247,17 @@ def test_few_vectors_are_all_ranked(spark):
     score = vectors @ vectors.T
     assert [(r.query_id, r.vec_id) for r in found] == [
         (i, int(j)) for i in range(3) for j in np.argsort(-score[i]) if j != i]
+
+
+def test_pieces_hold_the_ids_of_the_library(spark):
+    draw = np.random.default_rng(5)
+    parts = ["word", "Word.", "end,", "..", "x.,", "é.", "Σ.", "7.", "a\nb.", "it's", "'s.", " ", "  ", "\t", "<|x", "中,"]
+    texts = [" ".join(draw.choice(parts, draw.integers(0, 30))) for _ in range(300)] + [None]
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for row in token_pieces(table, tokenizer("word_bpe_49k.json"), length=16).orderBy("doc_id", "piece").collect():
+        ids = found.setdefault(row.doc_id, [])
+        assert (row.start, row.length) == (len(ids), len(row.ids) // 4) and row.length <= 16
+        ids.extend(np.frombuffer(row.ids, "<u4").tolist())
+    assert found == {i: [*library.encode(text or "", add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
