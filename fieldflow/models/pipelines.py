@@ -80,8 +80,8 @@ def regressor(spec: RegressionSpec, features_col: str) -> GBTRegressor:
                         minInstancesPerNode=s.min_leaf_rows)
 
 
-def numeric_pipeline(spec: RegressionSpec) -> Pipeline:
-    """Cast to double, optional null fill, mean imputation, scaling, boosted trees."""
+def numeric_inputs(spec: RegressionSpec) -> tuple[list, list[str]]:
+    """Stages that cast to double and fill nulls, and the columns they end in."""
     p = f"_m_{spec.name}_"
     stages = [_cast_stage(spec.features, spec.null_as, p)]
     cols = [f"{p}{c}" for c in spec.features]
@@ -89,6 +89,13 @@ def numeric_pipeline(spec: RegressionSpec) -> Pipeline:
         imputed = [f"{c}_i" for c in cols]
         stages.append(Imputer(strategy="mean", inputCols=cols, outputCols=imputed))
         cols = imputed
+    return stages, cols
+
+
+def numeric_pipeline(spec: RegressionSpec) -> Pipeline:
+    """Cast to double, optional null fill, mean imputation, scaling, boosted trees."""
+    p = f"_m_{spec.name}_"
+    stages, cols = numeric_inputs(spec)
     stages.append(VectorAssembler(inputCols=cols, outputCol=f"{p}vec", handleInvalid="keep"))
     features_col = f"{p}vec"
     if spec.scale:

@@ -52,12 +52,10 @@ def _fingerprint(run: WorkOrderRun):
 class ModelRun:
     """The five models of one refresh, fitted lazily on the shared feature rows."""
 
-    def __init__(self, run: WorkOrderRun, grid: dict = TRAVEL_GRID, parallelism: int = 8,
-                 refit: bool = False):
+    def __init__(self, run: WorkOrderRun, grid: dict = TRAVEL_GRID, refit: bool = False):
         self.run = run
         self.spark = run.spark
         self.grid = grid
-        self.parallelism = parallelism
         self.refit = refit
         self.key = _fingerprint(run)
         self.fitted: dict = {}
@@ -118,8 +116,7 @@ class ModelRun:
     def tuned(self) -> tuple[DataFrame, PipelineModel]:
         def fit():
             folds = assign_fold(self.travel_train(), UNIFIED_COLUMNS)
-            table, best = grid_search(self.spark, TRAVEL, folds, self.grid,
-                                      parallelism=self.parallelism)
+            table, best = grid_search(self.spark, TRAVEL, folds, self.grid)
             return table.persist(), best
         return self._cached("tuned_travel", fit)
 

@@ -157,3 +157,28 @@ def test_merge_new_lines_equals_full_build(spark):
     got = read_unified(spark, f"{work}/unified")
     assert full.count() > 0
     assert _rows(got) == _rows(full)
+
+
+def _break(spark, folder, rows):
+    """What a stop in the middle of a commit leaves: some rows and no record of them."""
+    rows.limit(7).write.mode("overwrite").parquet(folder)
+
+
+def test_loads_and_merges_survive_stops(spark):
+    work = tempfile.mkdtemp(prefix="stops-")
+    first, second = _waves(spark)
+    both, sheet = first.unionByName(second), _sheet(spark)
+    _break(spark, f"{work}/lines/run=1", _batch_lines(first))  # the first load ever stopped
+    assert load_new_extracts(spark, {"COMERCIAL": first}, f"{work}/lines") == 60
+    _break(spark, f"{work}/lines/run=2", _batch_lines(second))
+    assert _rows(read_loaded(spark, f"{work}/lines")) == _rows(_batch_lines(first))
+    merge_new_lines(spark, f"{work}/lines", sheet, f"{work}/unified")
+    whole = _rows(read_unified(spark, f"{work}/unified"))
+    assert load_new_extracts(spark, {"COMERCIAL": both}, f"{work}/lines") == 45
+    _break(spark, f"{work}/unified/versions/version=2", read_unified(spark, f"{work}/unified"))
+    assert _rows(read_unified(spark, f"{work}/unified")) == whole
+    assert merge_new_lines(spark, f"{work}/lines", sheet, f"{work}/unified") == 2
+    load_new_extracts(spark, {"COMERCIAL": both}, f"{work}/undisturbed")
+    merge_new_lines(spark, f"{work}/undisturbed", sheet, f"{work}/other")
+    assert _rows(read_unified(spark, f"{work}/unified")) == _rows(read_unified(spark, f"{work}/other"))
+    assert _rows(read_loaded(spark, f"{work}/lines")) == _rows(_batch_lines(both))
