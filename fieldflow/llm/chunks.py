@@ -16,7 +16,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 # Words whose ids a worker keeps; a bound on memory, not on results.  Beyond it the half that came
 # first stays, as frequent words come early.
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 200_000
 
 # Characters of text split into words at once; a bound on memory, not on texts.
 CHARS_AT_ONCE = 2_000_000

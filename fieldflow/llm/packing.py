@@ -19,7 +19,7 @@ from fieldflow.llm.chunks import WordEncoder, packed, read_bytes, settled
 PARTS = 64
 
 # Words given to the tokenizer in one call; a bound on memory, not on results.
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 5_000
 
 
 @lru_cache(maxsize=1)
