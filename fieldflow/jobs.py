@@ -62,6 +62,7 @@ JOBS = {
     "response_backtest": forecasts.response_backtest,
     "outcome_forecast": forecasts.outcome_forecast,
     "grid_search_travel": modeling.grid_search_travel,
+    "tuned_travel_metrics": modeling.tuned_travel_metrics,
     "model_save_reload": modeling.model_save_reload,
     "holdout_regression_metrics": modeling.holdout_regression_metrics,
     "scored_orders": modeling.scored_orders,

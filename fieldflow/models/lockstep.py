@@ -5,12 +5,16 @@ the rows.  Fits that differ in settings or training rows do not depend on each
 other, so one pass serves the next level of all of them.  The rows stay in
 binned blocks on the executors.  A pass brings back the best split of every open
 node, never rows.
+
+Rows that fit into a single block need no passes: nothing has to be added up
+across tasks, so each task takes the same steps for its share of the fits where
+the rows are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,7 @@ from fieldflow.session import checkpoint_root
 
 # Values of a feature are told apart by at most this many ranges.
 BINS = 64
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 250_000
 # Trees after which the rows' state is written to the shared folder, which ends its lineage.
 TREES_PER_CHECKPOINT = 50
 
@@ -62,6 +66,12 @@ class Trees:
             place = 2 * place + (bins[rows, self.feature[fits, node]] > self.cut[fits, node])
         return place
 
+    def put(self, fits: np.ndarray, part: Trees) -> None:
+        """Take in the trees of some fits, which may be less deep."""
+        self.feature[fits, :part.feature.shape[1]] = part.feature
+        self.cut[fits, :part.cut.shape[1]] = part.cut
+        self.value[fits] = np.repeat(part.value, self.value.shape[1] // part.value.shape[1], axis=1)
+
 
 @dataclass
 class Block:
@@ -75,6 +85,20 @@ class Block:
     guess: np.ndarray  # rows x fits
 
 
+    def add(self, trees: Trees, levels: int) -> Block:
+        """The block after one more tree per fit."""
+        place = trees.leaves(self.bins, levels, self.fits)
+        return replace(self, guess=self.guess + trees.value[self.fits, place])
+
+    def errors(self, settings: list[Fit]) -> np.ndarray:
+        """Number of rows that each fit left out and the sum of its squared errors on them."""
+        out = np.zeros((2, len(settings)))
+        for i, fit in enumerate(self.fits):
+            left_out = self.fold == (-1 if settings[fit].without is None else settings[fit].without)
+            out[:, fit] = left_out.sum(), ((self.label - self.guess[:, i])[left_out] ** 2).sum()
+        return out
+
+
 def _used(block: Block, settings: list[Fit], tree: int, seed: int) -> np.ndarray:
     """Rows x fits: whether a row takes part in this tree."""
     draw = np.random.default_rng([seed, tree, block.number]).random(len(block.label))
@@ -123,14 +147,14 @@ def _bin_edges(rows: DataFrame, features: list[str]) -> list[np.ndarray]:
 
 
 def _blocks(rows: DataFrame, features: list[str], label: str, fold: str, edges: list[np.ndarray],
-            starts: np.ndarray) -> tuple[RDD, int, int]:
+            starts: np.ndarray, rows_per_block: int) -> tuple[RDD, int, int]:
     """One block per partition, and the numbers of blocks and of groups of fits.
 
     With fewer blocks than cores, the fits are dealt out over several copies of
     each block, so that all cores have work.
     """
     spark = rows.sparkSession
-    count = 1 + rows.count() // ROWS_PER_BLOCK
+    count = 1 + rows.count() // rows_per_block
     groups = max(1, min(len(starts), spark.sparkContext.defaultParallelism // count))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,80 +180,103 @@ def _blocks(rows: DataFrame, features: list[str], label: str, fold: str, edges:
     return blocks, count, groups
 
 
-def grow_together(rows: DataFrame, features: list[str], label: str, fold: str, settings: list[Fit],
-                  count: int, measure_at: list[int], least_rows: int = 1, seed: int = 42
-                  ) -> tuple[list[np.ndarray], list[Trees], np.ndarray, dict[int, np.ndarray]]:
-    """``count`` trees for every fit: the features' bin edges, the trees, the values they start from,
-    and the mean squared error on the rows each fit left out, after each number of trees in
-    ``measure_at``.
+def _grow_tree(settings: list[Fit], best_splits: Callable[[Trees, int], np.ndarray]) -> Trees:
+    """One tree per fit, level by level; ``best_splits`` looks at the rows."""
+    deepest, count = max(fit.depth for fit in settings), len(settings)
+    trees = Trees(np.zeros((count, 2 ** deepest - 1), "int64"), np.full((count, 2 ** deepest - 1), BINS),
+                  np.zeros((count, 1)))
+    depth = np.array([fit.depth for fit in settings])[:, None]
+    rate = np.array([fit.learning_rate for fit in settings])[:, None, None]
+    is_open = np.ones((count, 1), bool)
+    for level in range(deepest):
+        best = best_splits(trees, level)
+        is_open = is_open & (depth > level) & (best[..., 0] > 1e-9)
+        here = slice(2 ** level - 1, 2 ** (level + 1) - 1)
+        trees.feature[:, here] = np.where(is_open, best[..., 1], 0)
+        trees.cut[:, here] = np.where(is_open, best[..., 2], BINS)
+        trees.value = np.where(is_open[..., None], best[..., 3:] * rate, trees.value[..., None]).reshape(count, -1)
+        is_open = np.repeat(is_open, 2, axis=1)
+    return trees
+
+
+def _grow_in_place(block: Block, settings: list[Fit], count: int, measure_at: list[int], least_rows: int,
+                   seed: int) -> tuple[np.ndarray, list[Trees], dict[int, np.ndarray]]:
+    """All trees of a block's own fits, from a block that holds all rows."""
+    own = [settings[i] for i in block.fits]
+    levels = max(fit.depth for fit in own)
+    fits, block = block.fits, replace(block, fits=np.arange(len(own)))
+    grown, errors = [], {}
+    for number in range(count):
+        grown.append(_grow_tree(own, lambda trees, level: _best_splits(
+            _sums(block, trees, level, own, number, seed), least_rows)))
+        block = block.add(grown[-1], levels)
+        if number + 1 in measure_at:
+            errors[number + 1] = block.errors(own)
+    return fits, grown, errors
 
-    ``features`` and ``label`` are columns of doubles without nulls, ``fold`` whole numbers from 0 on.
-    """
-    edges = _bin_edges(rows, features)
-    folds = {r[0]: (r[1], r[2]) for r in rows.groupBy(fold).agg(F.count(label), F.sum(label)).collect()}
-    starts = np.array([sum(s for f, (_, s) in folds.items() if f != fit.without)
-                       / max(1, sum(n for f, (n, _) in folds.items() if f != fit.without)) for fit in settings])
-    checkpoint_root(rows.sparkSession)
-    state, blocks, groups = _blocks(rows, features, label, fold, edges, starts)
+
+def _grow_by_passes(state: RDD, groups: int, settings: list[Fit], count: int, measure_at: list[int],
+                    least_rows: int, seed: int) -> tuple[list[Trees], dict[int, np.ndarray]]:
+    """All trees of all fits over many blocks, one pass per level."""
+    levels = max(fit.depth for fit in settings)
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     state.checkpoint()
-    deepest = max(fit.depth for fit in settings)
-    rates = np.array([fit.learning_rate for fit in settings])[:, None]
     grown, errors, old = [], {}, None
-
     for number in range(count):
-        trees = Trees(np.zeros((len(settings), 2 ** deepest - 1), "int64"),
-                      np.full((len(settings), 2 ** deepest - 1), BINS), np.zeros((len(settings), 1)))
-        is_open = np.ones((len(settings), 1), bool)
-        for level in range(deepest):
-            def sums(block: Block, trees=trees, level=level, number=number) -> tuple[int, np.ndarray]:
-                return int(block.fits[0]), _sums(block, trees, level, settings, number, seed)
-
-            found = state.map(sums)
-            if blocks > 1:
-                found = found.reduceByKey(np.add, groups)
+        def best_splits(trees: Trees, level: int) -> np.ndarray:
+            found = state.map(lambda block: (int(block.fits[0]), _sums(
+                block, trees, level, settings, number, seed))).reduceByKey(np.add, groups)
             best = np.zeros((len(settings), 2 ** level, 5))
-            for group, own in found.mapValues(lambda one: _best_splits(one, least_rows)).collect():
+            for group, own in found.mapValues(lambda sums: _best_splits(sums, least_rows)).collect():
                 best[group::groups] = own
-            deep = np.array([fit.depth > level for fit in settings])[:, None]
-            is_open = is_open & deep & (best[..., 0] > 1e-9)
-            here = slice(2 ** level - 1, 2 ** (level + 1) - 1)
-            trees.feature[:, here] = np.where(is_open, best[..., 1], 0)
-            trees.cut[:, here] = np.where(is_open, best[..., 2], BINS)
-            values = np.where(is_open[..., None], best[..., 3:] * rates[..., None], trees.value[..., None])
-            trees.value = values.reshape(len(settings), -1)
-            is_open = np.repeat(is_open, 2, axis=1)
-        grown.append(trees)
-
-        def add(block: Block, trees=trees) -> Block:
-            place = trees.leaves(block.bins, deepest, block.fits)
-            return Block(block.number, block.fits, block.bins, block.label, block.fold,
-                         block.guess + trees.value[block.fits, place])
+            return best
 
+        grown.append(_grow_tree(settings, best_splits))
         if old is not None:
             old.unpersist()
-        old, state = state, state.map(add).persist(StorageLevel.MEMORY_AND_DISK)
+        old, trees = state, grown[-1]
+        state = state.map(lambda block, trees=trees: block.add(trees, levels)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         if (number + 1) % TREES_PER_CHECKPOINT == 0:
             state.checkpoint()
         if number + 1 in measure_at:
-            errors[number + 1] = _errors(state, settings)
-    state.unpersist()
-    old.unpersist()
-    return edges, grown, starts, errors
+            errors[number + 1] = state.map(lambda block: block.errors(settings)).treeReduce(np.add)
+    for one in (old, state):
+        one.unpersist()
+    return grown, errors
 
 
-def _errors(state: RDD, settings: list[Fit]) -> np.ndarray:
-    """Mean squared error of every fit on the rows it left out; NaN where there are none."""
-    def squares(block: Block) -> np.ndarray:
-        out = np.zeros((2, len(settings)))
-        for i, fit in enumerate(block.fits):
-            left_out = block.fold == (-1 if settings[fit].without is None else settings[fit].without)
-            out[:, fit] = left_out.sum(), ((block.label - block.guess[:, i])[left_out] ** 2).sum()
-        return out
+def grow_together(rows: DataFrame, features: list[str], label: str, fold: str, settings: list[Fit],
+                  count: int, measure_at: list[int], least_rows: int = 1, seed: int = 42,
+                  rows_per_block: int = ROWS_PER_BLOCK
+                  ) -> tuple[list[np.ndarray], list[Trees], np.ndarray, dict[int, np.ndarray]]:
+    """``count`` trees for every fit: the features' bin edges, the trees, the values they start from,
+    and the mean squared error on the rows each fit left out, after each number of trees in
+    ``measure_at``.
 
-    count, total = state.map(squares).treeReduce(np.add)
+    ``features`` and ``label`` are columns of doubles without nulls, ``fold`` whole numbers from 0 on.
+    """
+    edges = _bin_edges(rows, features)
+    folds = {r[0]: (r[1], r[2]) for r in rows.groupBy(fold).agg(F.count(label), F.sum(label)).collect()}
+    starts = np.array([sum(s for f, (_, s) in folds.items() if f != fit.without)
+                       / max(1, sum(n for f, (n, _) in folds.items() if f != fit.without)) for fit in settings])
+    checkpoint_root(rows.sparkSession)
+    state, blocks, groups = _blocks(rows, features, label, fold, edges, starts, rows_per_block)
+    if blocks > 1:
+        grown, errors = _grow_by_passes(state, groups, settings, count, measure_at, least_rows, seed)
+    else:
+        nodes = 2 ** max(fit.depth for fit in settings)
+        grown = [Trees(np.zeros((len(settings), nodes - 1), "int64"), np.full((len(settings), nodes - 1), BINS),
+                       np.zeros((len(settings), nodes))) for _ in range(count)]
+        errors = {trees: np.zeros((2, len(settings))) for trees in measure_at}
+        for fits, own, measured in state.map(lambda block: _grow_in_place(
+                block, settings, count, measure_at, least_rows, seed)).collect():
+            for whole, part in zip(grown, own):
+                whole.put(fits, part)
+            for trees, found in measured.items():
+                errors[trees][:, fits] = found
     with np.errstate(invalid="ignore"):
-        return total / count
+        return edges, grown, starts, {trees: total / number for trees, (number, total) in errors.items()}
 
 
 class BoostedTrees(Model, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):

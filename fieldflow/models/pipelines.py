@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import (
     Imputer,
     OneHotEncoder,
     SQLTransformer,
-    StandardScaler,
     StringIndexer,
     VectorAssembler,
 )
@@ -23,6 +23,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldflow.models.lockstep import BoostedTrees, Fit, grow_together
 from fieldflow.schemas import BASE_FEATURES
 
 SEED = 42
@@ -57,7 +58,6 @@ class RegressionSpec:
     settings: BoostSettings
     impute_mean: bool = True
     null_as: float | None = None
-    scale: bool = True
     extra: dict = field(default_factory=dict)
 
 
@@ -92,28 +92,27 @@ def numeric_inputs(spec: RegressionSpec) -> tuple[list, list[str]]:
     return stages, cols
 
 
-def numeric_pipeline(spec: RegressionSpec) -> Pipeline:
-    """Cast to double, optional null fill, mean imputation, scaling, boosted trees."""
-    p = f"_m_{spec.name}_"
-    stages, cols = numeric_inputs(spec)
-    stages.append(VectorAssembler(inputCols=cols, outputCol=f"{p}vec", handleInvalid="keep"))
-    features_col = f"{p}vec"
-    if spec.scale:
-        stages.append(StandardScaler(inputCol=features_col, outputCol=f"{p}scaled",
-                                     withMean=True, withStd=True))
-        features_col = f"{p}scaled"
-    stages.append(regressor(spec, features_col))
-    return Pipeline(stages=stages)
-
-
 def with_label(df: DataFrame, spec: RegressionSpec) -> DataFrame:
     return df.withColumn(f"_m_label_{spec.name}", F.col(spec.label).cast("double"))
 
 
 def fit_regression(spec: RegressionSpec, train: DataFrame) -> PipelineModel:
-    """Fit on rows with a label; the label column is internal to the pipeline."""
-    rows = with_label(train, spec).where(F.col(f"_m_label_{spec.name}").isNotNull())
-    return numeric_pipeline(spec).fit(rows)
+    """Fit on rows with a label; the pipeline holds the filling of nulls and the trees.
+
+    Trees split at values, so the features need no common scale.
+    """
+    label, settings = f"_m_label_{spec.name}", spec.settings
+    rows = with_label(train, spec).where(F.col(label).isNotNull())
+    stages, inputs = numeric_inputs(spec)
+    prepared = Pipeline(stages=stages).fit(rows)
+    data = prepared.transform(rows).select(*inputs, label, F.lit(0).alias("fold")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    edges, grown, starts, _ = grow_together(
+        data, inputs, label, "fold", [Fit(settings.learning_rate, settings.depth, settings.subsample)],
+        settings.trees, [], settings.min_leaf_rows, settings.seed)
+    data.unpersist()
+    trees = BoostedTrees.of(0, settings.trees, edges, grown, starts, inputs, spec.prediction)
+    return PipelineModel(stages=[*prepared.stages, trees])
 
 
 def predict(model: PipelineModel, df: DataFrame, prediction: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fieldflow.functions import (
     add_months_keep_time,
@@ -84,3 +85,19 @@ def add_calendar(df: DataFrame, as_of: dt.date, months_ahead: int = 3,
 def training_features(unified: DataFrame, as_of: dt.date) -> DataFrame:
     """Unified orders within the caps, with durations and calendar features."""
     return add_calendar(within_caps(add_durations(unified)), as_of)
+
+
+def exact_median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Per group of ``keys``: ``rows`` with a value and their exact median as ``name``.
+
+    Counts per distinct value are summed up in order until half of the rows are
+    passed.  A large group is counted by many tasks, and what is sorted is its
+    distinct values, which can go to disk.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    passed = counts.withColumns({"_all": F.sum("_n").over(group), "_passed": F.sum("_n").over(
+        group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))})
+    middle = (F.min(F.when(2 * F.col("_passed") >= F.col("_all"), F.col(value)))
+              + F.min(F.when(2 * F.col("_passed") > F.col("_all"), F.col(value)))) / 2
+    return passed.groupBy(*keys).agg(F.sum("_n").alias("rows"), middle.alias(name))

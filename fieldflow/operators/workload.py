@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fieldflow.functions import day_bucket, month_bucket
 from fieldflow.schemas import OUTCOME_FAILED
 
+# Count tables of up to so many rows, about 100 bytes each, are broadcast to the lines.
+MAX_BROADCAST_COUNTS = 1_500_000
+
 
 def _periods(ts: str) -> F.Column:
     """Both grains of a timestamp as rows: ('day', date) and ('month', first day)."""
@@ -55,14 +58,38 @@ def _day_with_month(counts: DataFrame, key: str, value: str, day_name: str,
             .drop("_month"))
 
 
-def attach_counts(lines: DataFrame, workload: DataFrame, failures: DataFrame) -> DataFrame:
+def counts_are_small(*counts: DataFrame, max_rows: int = MAX_BROADCAST_COUNTS) -> bool:
+    """Whether each count table is small enough to broadcast; reads at most ``max_rows + 1`` rows of it."""
+    return all(table.limit(max_rows + 1).count() <= max_rows for table in counts)
+
+
+def _broadcast_counts(lines: DataFrame, workload: DataFrame, failures: DataFrame) -> DataFrame:
+    """``attach_counts`` without moving a line: the four small count tables go to the lines."""
+    out = lines.withColumns({"_day": day_bucket(F.col("travel_start")),
+                             "_month": month_bucket(F.col("travel_start"))})
+    for counts, key, value, prefix in ((workload, "crew", "orders", "crew_orders"),
+                                       (failures, "city", "failed_orders", "city_failed")):
+        for grain in ("month", "day"):
+            own = counts.where(F.col("grain") == grain).select(
+                "channel", key, F.col("period").alias(f"_{grain}"), F.col(value).alias(f"{prefix}_{grain}"))
+            out = out.join(F.broadcast(own), ["channel", key, f"_{grain}"], "left")
+    zero = F.lit(0).cast("bigint")
+    return out.withColumns({c: F.coalesce(c, zero) for c in ("city_failed_month", "city_failed_day")}).select(
+        *lines.columns, "crew_orders_day", "crew_orders_month", "city_failed_month", "city_failed_day")
+
+
+def attach_counts(lines: DataFrame, workload: DataFrame, failures: DataFrame,
+                  broadcast: bool = False) -> DataFrame:
     """Add crew_orders_month/day and city_failed_month/day to every line.
 
     Crew counts are null when crew or travel start is null; city counts are 0
-    without a matching group.  Each side is first narrowed to one row per
-    (channel, key, day) holding both grains, so the lines meet each count
-    table in a single join.
+    without a matching group.  Tables that ``counts_are_small`` has measured are
+    broadcast.  Otherwise each side is first narrowed to one row per (channel,
+    key, day) holding both grains, so the lines meet each count table in a
+    single join.
     """
+    if broadcast:
+        return _broadcast_counts(lines, workload, failures)
     crew_counts = _day_with_month(workload, "crew", "orders",
                                   "crew_orders_day", "crew_orders_month")
     with_day = lines.withColumn("_day", day_bucket(F.col("travel_start")))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from fieldflow.operators.features import training_features
 from fieldflow.operators.lookups import attach_ids
 from fieldflow.operators.repair import mean_gap, repair_lines
-from fieldflow.operators.workload import attach_counts, city_failures, crew_workload
+from fieldflow.operators.workload import (
+    attach_counts,
+    city_failures,
+    counts_are_small,
+    crew_workload,
+)
 from fieldflow.schemas import (
     CHANNEL_IDS,
     COMMERCIAL,
@@ -76,9 +81,9 @@ class WorkOrderRun:
         return tuple(parts), tuple(sorted(self.optional))
 
     def release(self) -> None:
-        """Drop the cached parsed and repaired lines once the unified table is written."""
-        self.repaired.unpersist()
-        self.lines.unpersist()
+        """Drop the cached lines and counts once the unified table is written."""
+        for stage in (self.workload, self.failures, self.repaired, self.lines):
+            stage.unpersist()
 
     # -- inputs --------------------------------------------------------------
     @cached_property
@@ -126,12 +131,19 @@ class WorkOrderRun:
     def failures(self) -> DataFrame:
         return city_failures(self.repaired)
 
+    @cached_property
+    def broadcast_counts(self) -> bool:
+        """Whether the count tables, computed once here, are small enough to go to the lines."""
+        self.workload.persist(StorageLevel.MEMORY_AND_DISK)
+        self.failures.persist(StorageLevel.MEMORY_AND_DISK)
+        return counts_are_small(self.workload, self.failures)
+
     # -- enrich and unify ----------------------------------------------------
     def enriched(self, channel: str) -> DataFrame:
         """One feed's enriched lines in the 21 exported columns (not written)."""
         spec = next(s for s in FEEDS if s.channel == channel)
         counted = attach_counts(self.repaired.where(F.col("channel") == channel),
-                                self.workload, self.failures)
+                                self.workload, self.failures, self.broadcast_counts)
         return attach_ids(counted, self.dims, spec, self.broadcast_dims).select(*ENRICHED_COLUMNS)
 
     def write_enriched(self, channel: str) -> DataFrame:

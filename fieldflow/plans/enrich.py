@@ -30,7 +30,7 @@ from fieldflow.schemas import (
     UNIFIED_EXPORT_NAMES,
 )
 from fieldflow.sources.csv_io import read_csv, write_csv
-from fieldflow.sources.feeds import read_lines
+from fieldflow.sources.feeds import feed_paths, read_lines
 from fieldflow.sources.lookup import listed_city_names
 
 REPAIRED_COLUMNS = ["channel", "crew", "order_ref", "order_no", "city", "order_type",
@@ -86,9 +86,14 @@ GROUP BY ALL
 """
 
 
+def _one_feed(spark: SparkSession, data_dir: str, channel: str) -> WorkOrderRun:
+    """A run over one channel; gaps and counts are per channel, so the other feed is not read."""
+    return WorkOrderRun(spark, data_dir, paths={channel: feed_paths(data_dir)[channel]})
+
+
 def commercial_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commercial feed's enriched table, written (replacing earlier output) and read back."""
-    return WorkOrderRun(spark, data_dir).write_enriched(COMMERCIAL)
+    return _one_feed(spark, data_dir, COMMERCIAL).write_enriched(COMMERCIAL)
 
 
 COMMERCIAL_ENRICH_SQL = f"{WITH_REPAIRED},\n{ENRICH_CTES} SELECT * FROM commercial_enriched"
@@ -96,7 +101,7 @@ COMMERCIAL_ENRICH_SQL = f"{WITH_REPAIRED},\n{ENRICH_CTES} SELECT * FROM commerci
 
 def emergency_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emergency feed's enriched table, written (replacing earlier output) and read back."""
-    return WorkOrderRun(spark, data_dir).write_enriched(EMERGENCY)
+    return _one_feed(spark, data_dir, EMERGENCY).write_enriched(EMERGENCY)
 
 
 EMERGENCY_ENRICH_SQL = f"{WITH_REPAIRED},\n{ENRICH_CTES} SELECT * FROM emergency_enriched"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldflow.operators.features import horizon_limit, response_cap
+from fieldflow.operators.features import exact_median, horizon_limit, response_cap
 from fieldflow.operators.sampling import (
     SPLIT_SEED,
     assign_split,
@@ -138,19 +138,12 @@ FROM (SELECT city, count(*) AS n FROM features GROUP BY city)
 
 
 def crew_median_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median service minutes per crew and per city, and its half-even rounding.
-
-    The exact median keeps each group's distinct values with counts (combined
-    map-side); service minutes are whole seconds apart from one constant fill
-    offset per feed, so that buffer is bounded by the value range rather than
-    by the group's row count.
-    """
+    """Exact median service minutes per crew and per city, and its half-even rounding."""
     features = WorkOrderRun(spark, data_dir).features
     rows = F.array(F.struct(F.lit("crew").alias("grain"), F.col("crew").alias("value")),
                    F.struct(F.lit("city").alias("grain"), F.col("city").alias("value")))
     long = features.select("service_min", F.inline(rows)).where(F.col("value").isNotNull())
-    med = (long.groupBy("grain", "value")
-           .agg(F.count(F.lit(1)).alias("rows"), F.median("service_min").alias("median_service_min")))
+    med = exact_median(long, ["grain", "value"], "service_min", "median_service_min")
     return med.withColumn("median_rounded",
                           F.coalesce(F.bround("median_service_min", 0).cast("bigint"),
                                      F.lit(-1).cast("bigint")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -22,6 +24,7 @@ from fieldflow.models.pipelines import (
     predict,
 )
 from fieldflow.models.tuning import TRAVEL_GRID, grid_search
+from fieldflow.operators.features import exact_median
 from fieldflow.operators.sampling import assign_fold, balance_classes
 from fieldflow.plans.context import WorkOrderRun
 from fieldflow.plans.features import balance_input, class_counts, sigma_trim, with_split
@@ -136,6 +139,13 @@ class ModelRun:
             return self.tuned()[1]
         return getattr(self, name)()
 
+    def fit_all(self, names: Sequence[str] = MODEL_NAMES) -> None:
+        """Fit models side by side; their Spark jobs share the cluster."""
+        for shared in (self.split, self.trimmed):
+            shared.count()  # once, rather than by each fit
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(self.model, names))
+
     # -- outputs -------------------------------------------------------------
     def save(self, name: str, model: PipelineModel) -> str:
         path = f"{self.run.out_dir}/models/{name}"
@@ -225,6 +235,16 @@ def grid_search_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def tuned_travel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the tuned travel model beside the untuned one, on the same rows."""
+    m = _model_run(spark, data_dir)
+    test = add_travel_inputs(m.trimmed.where(F.col("split") == "test"))
+    untuned, tuned = (
+        regression_metrics(predict(model, test, "travel_min_pred"), "travel_min", "travel_min_pred", name)
+        for name, model in (("untuned", m.travel()), ("tuned", m.tuned()[1])))
+    return untuned.unionByName(tuned).select("model", "n", "rmse", "r2")
+
+
 def model_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree classifier of visit outcome on balanced horizon rows: held-out report.
 
@@ -274,6 +294,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     two predictions differ (null-safe).
     """
     m = _model_run(spark, data_dir)
+    m.fit_all()
     rows = add_travel_inputs(m.run.features)
     results = []
     for name in MODEL_NAMES:
@@ -294,16 +315,16 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_orders(m: ModelRun) -> DataFrame:
     """The 38-column scored table over the trimmed rows."""
+    m.fit_all([name for name in MODEL_NAMES if name != "outcome"])  # the outcome adds no column
     rows = m.trimmed
     rows = predict(m.duration(), rows, "service_min_pred")
     rows = predict(m.response(), rows, "response_min_pred")
     rows = shifted_month_scores(m.ideal_time(), rows)
     rows = predict(m.tuned()[1], add_travel_inputs(rows), "travel_min_pred")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    crew_med = (rows.where(F.col("crew").isNotNull()).groupBy("crew")
-                .agg(F.median("service_min_pred").alias("_crew_med")))
-    city_med = (rows.where(F.col("city").isNotNull()).groupBy("city")
-                .agg(F.median("service_min_pred").alias("_city_med")))
+    crew_med, city_med = (
+        exact_median(rows.where(F.col(key).isNotNull()), [key], "service_min_pred", f"_{key}_med").drop("rows")
+        for key in ("crew", "city"))
     out = rows.join(crew_med, "crew", "left").join(city_med, "city", "left")
     out = out.withColumns({
         "service_min": round_half_even_or(F.col("service_min")),
@@ -378,6 +399,7 @@ def full_refresh(spark: SparkSession, data_dir: str, refit: bool = False) -> Dat
         ("emergency_enrich", lambda: run.write_enriched(EMERGENCY)),
         ("unified_orders", unified),
         ("training_features", lambda: run.features.count()),
+        ("model_fits", m.fit_all),
         ("model_duration", lambda: m.save("duration", m.duration())),
         ("model_outcome", lambda: m.save("outcome", m.outcome())),
         ("model_response", lambda: m.save("response", m.response())),

@@ -4,7 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fieldflow.operators.features import add_calendar, horizon_limit, shifted_month, within_caps
+from fieldflow.operators.features import (
+    add_calendar,
+    exact_median,
+    horizon_limit,
+    shifted_month,
+    within_caps,
+)
 from fieldflow.plans.features import add_category_code, dummy_levels, sigma_trim, standardize_features
 
 
@@ -62,3 +68,12 @@ def test_shifted_month(spark):
     plain = [r[0] for r in df.select(shifted_month(F.col("m"), 3)).collect()]
     wrapped = [r[0] for r in df.select(shifted_month(F.col("m"), 3, wrap=True)).collect()]
     assert plain == [14, 15, 4] and wrapped == [2, 3, 4]
+
+
+def test_exact_median_with_one_dominant_group(spark):
+    rows = spark.range(20_001).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN id % 7 ELSE -1 END AS crew", "CAST(id * 7919 % 1000 AS DOUBLE) / 8 AS value")
+    rows = rows.union(spark.createDataFrame([(99, 1.0), (99, 4.0), (98, None)], "crew long, value double"))
+    known = {r.crew: (r.n, r.m) for r in rows.where("value IS NOT NULL").groupBy("crew").agg(
+        F.count("value").alias("n"), F.median("value").alias("m")).collect()}
+    assert {r.crew: (r["rows"], r.m) for r in exact_median(rows, ["crew"], "value", "m").collect()} == known

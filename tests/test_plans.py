@@ -1,6 +1,7 @@
 """Physical plans: lookups broadcast, no Python in the main flow, filters pushed to scans."""
 
-from fieldflow.plans import enrich, features
+from fieldflow.operators.workload import attach_counts
+from fieldflow.plans import enrich
 from fieldflow.plans.context import WorkOrderRun
 from fieldflow.schemas import COMMERCIAL
 from tests.helpers import data_dir
@@ -10,17 +11,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_enrich_plan_broadcasts_lookups_without_python(spark):
+def test_enriching_moves_no_line(spark):
     run = WorkOrderRun(spark, data_dir("sf0.001"))
+    own_steps = _plan(run.enriched(COMMERCIAL)).split("InMemoryRelation")[0]
     plan = _plan(run.enriched(COMMERCIAL))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    # four count tables and five lookup lists go to the lines
+    assert plan.count("BroadcastHashJoin") >= 9 and "SortMergeJoin" not in own_steps
+    assert "Exchange hashpartitioning" not in own_steps
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_horizon_filter_reaches_the_scan(spark):
-    df = features.horizon_rows(spark, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "in_horizon" in plan
+def test_enriching_one_feed_reads_only_that_feed(spark):
+    run = enrich._one_feed(spark, data_dir("sf0.001"), COMMERCIAL)
+    plan = _plan(run.enriched(COMMERCIAL))
+    assert "commercial_orders" in plan and "emergency_orders" not in plan
+
+
+def test_count_tables_give_the_same_columns_either_way(spark):
+    run = WorkOrderRun(spark, data_dir("odd"))
+    columns = ["channel", "crew", "city", "travel_start", "crew_orders_day", "crew_orders_month",
+               "city_failed_day", "city_failed_month"]
+    joined, sent = (attach_counts(run.repaired, run.workload, run.failures, broadcast).select(*columns)
+                    for broadcast in (False, True))
+    assert joined.exceptAll(sent).count() == sent.exceptAll(joined).count() == 0
 
 
 def test_unified_read_prunes_columns(spark):
