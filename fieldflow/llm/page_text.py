@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+# A quote opens a value only right after "="; elsewhere in a tag it is a plain character.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
                      r"|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _UNSEEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select"}
@@ -262,8 +263,9 @@ def practice_pages(words: list[str], number: int, rng: np.random.Generator):
 def fit_labeller(pages: DataFrame, key: str = "page_id", page: str = "html", sample: int = 200,
                  layouts: int = 1500, steps: int = 500) -> BlockLabeller:
     """Train on made-up layouts, whose words come from at most ``sample`` pages of the table."""
-    drawn = (pages.where(F.length(page) <= 100_000).select(key, page)
-             .orderBy(F.xxhash64(key), key).limit(sample).collect())
+    short = pages.where(F.length(page) <= 100_000)
+    keys = short.select(key).orderBy(F.xxhash64(key), key).limit(sample).collect()
+    drawn = sorted(short.where(F.col(key).isin([row[0] for row in keys])).select(key, page).collect())[:sample]
     words = [word for row in drawn for block in blocks_of(row[1]) for word in block.text.split(" ")]
     rng = np.random.default_rng(5)
     practice = list(practice_pages(sorted(words)[::max(1, len(words) // 20_000)] or ["text"], layouts, rng))

@@ -17,7 +17,7 @@ from fieldflow.llm.fingerprints import similar_fingerprints, text_fingerprints
 from fieldflow.llm.near_duplicates import fingerprint_links, near_duplicates
 from fieldflow.llm.nearest_vectors import nearest_vectors
 from fieldflow.llm.packing import pack, token_pieces
-from fieldflow.llm.page_text import fit_labeller, main_texts
+from fieldflow.llm.page_text import blocks_of, fit_labeller, main_texts
 from fieldflow.llm.quality import fit_quality, quality
 from fieldflow.llm.samples import held_out
 from fieldflow.llm.shared_passages import remove_repeats
@@ -261,3 +261,10 @@ def test_pieces_hold_the_ids_of_the_library(spark):
         assert (row.start, row.length) == (len(ids), len(row.ids) // 4) and row.length <= 16
         ids.extend(np.frombuffer(row.ids, "<u4").tolist())
     assert found == {i: [*library.encode(text or "", add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+
+
+def test_quotes_inside_a_tag_swallow_no_text():
+    for tag in ("<p title=it's>", '<p title=5">', "<p title='a > b'>", '<p title = "a > b" id=x>', "<p it's>",
+                "<p title=>", "<p title='x'y=\"z\">"):
+        assert [b.text for b in blocks_of(f"{tag}Hello, don't \"drop\" this</p><p>or that")] == [
+            "Hello, don't \"drop\" this", "or that"]
