@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from fieldflow.models.lockstep import BoostedTrees, Fit, grow_together
 
@@ -52,3 +53,19 @@ def test_many_blocks_grow_the_trees_of_one(spark, table):
     for a, b in zip(one[1], many[1]):
         assert np.allclose(a.value[whole], b.value[whole])
     assert np.allclose(one[3][12][whole[1:]], many[3][12][whole[1:]])
+
+
+def test_categories_are_parted_by_one_code_and_chances_stay_within_bounds(spark):
+    draw = np.random.default_rng(2)
+    table = pd.DataFrame({"kind": draw.integers(0, 300, 6000).astype("float64"), "n": draw.random(6000)})
+    table["y"] = np.where(table.kind.isin([7, 150]), 1.0, 0.0)
+    rows = spark.createDataFrame(table).selectExpr("kind", "n", "y", "0 AS fold")
+    for size in (100_000, 1000):
+        edges, grown, starts, _ = grow_together(
+            rows, ["kind", "n"], "y", "fold", [Fit(0.5, 2, logistic=True)], 12, [], 5, rows_per_block=size,
+            categories={"kind": 300})
+        model = BoostedTrees.of(0, 12, edges, grown, starts, ["kind", "n"], "chance", categories=["kind"],
+                                logistic=True)
+        found = {r.y: (r.low, r.high) for r in model.transform(rows).groupBy("y").agg(
+            F.min("chance").alias("low"), F.max("chance").alias("high")).collect()}
+        assert 0 <= found[0.0][0] and found[0.0][1] < 0.5 < found[1.0][0] and found[1.0][1] <= 1
