@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from fieldflow.models.lockstep import BoostedTrees, Fit, grow_together
+from fieldflow.models.lockstep import BoostedTrees, Block, Cells, Fit, Trees, _sums, grow_together
 
 INPUTS = ["a", "b", "c"]
 FITS = [Fit(0.3, 3, 1.0, None), Fit(0.3, 2, 1.0, 0), Fit(0.3, 2, 1.0, 1), Fit(0.1, 3, 0.8, 1)]
@@ -69,3 +69,20 @@ def test_categories_are_parted_by_one_code_and_chances_stay_within_bounds(spark)
         found = {r.y: (r.low, r.high) for r in model.transform(rows).groupBy("y").agg(
             F.min("chance").alias("low"), F.max("chance").alias("high")).collect()}
         assert 0 <= found[0.0][0] and found[0.0][1] < 0.5 < found[1.0][0] and found[1.0][1] <= 1
+
+
+def test_rows_summed_together_give_exact_counts_and_sums():
+    draw = np.random.default_rng(3)
+    rows, cells = 70_000, Cells(np.array([0, 5, 12, 20]), np.zeros(3, bool))
+    bins = np.stack([draw.integers(0, width, rows) for width in (5, 7, 8)]).astype("uint8")
+    label = draw.integers(0, 2 ** 22, rows).astype("float64")
+    block = Block(0, np.arange(1), cells, 1.0, bins, label, np.zeros(rows, "int32"), np.zeros((1, rows)))
+    trees = Trees(np.array([[0, -1, -1]]), np.array([[1, 0, 0]]), np.zeros((1, 1)), np.array([[True, False]]))
+    for level, used in ((0, np.ones(rows, bool)), (1, bins[0] <= 1)):
+        trees.summed = np.ones((1, 1), bool) if level == 0 else np.array([[True, False]])
+        place = block.places(trees, level)
+        for pairs in ([], block.pairs):
+            count, total = _sums(block, trees, level, [Fit(0.1, 2)], 0, 42, place, pairs)[:, 0, 0]
+            for own, start, end in zip(bins, cells.first, cells.first[1:]):
+                assert (count[start:end] == np.bincount(own[used], minlength=end - start)).all()
+                assert (total[start:end] == np.bincount(own[used], label[used], end - start)).all()
