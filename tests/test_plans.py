@@ -3,6 +3,7 @@
 from fieldflow.operators.workload import attach_counts
 from fieldflow.plans import enrich
 from fieldflow.plans.context import WorkOrderRun
+from fieldflow.plans.features import travel_stats
 from fieldflow.schemas import COMMERCIAL
 from tests.helpers import data_dir
 
@@ -42,3 +43,10 @@ def test_unified_read_prunes_columns(spark):
     plan = _plan(narrow)
     assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,COMERCIAL)]" in plan
     assert "ReadSchema: struct<crew:string,city:string,channel:string>" in plan
+
+
+def test_statistics_leave_no_rows_in_memory(spark, tmp_path):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    run = WorkOrderRun(spark, data_dir("sf0.001"), out_dir=str(tmp_path))
+    assert travel_stats(run.features).first()["rows"] > 0
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
