@@ -3,12 +3,16 @@
 import math
 import os
 import tempfile
+from threading import Barrier
+from unittest.mock import Mock
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fieldflow.models.evaluation import classification_report, regression_metrics
 from fieldflow.models.pipelines import BoostSettings, RegressionSpec, fit_regression, predict
+from fieldflow.plans import modeling
 
 
 def test_regression_metrics(spark):
@@ -51,3 +55,24 @@ def test_fit_save_reload_predicts_the_same(spark):
     again = predict(PipelineModel.load(path), df, "y_pred").withColumnRenamed("y_pred", "q")
     both = scored.join(again, ["a", "b", "y"]).where(~F.col("y_pred").eqNullSafe(F.col("q")))
     assert both.count() == 0
+
+
+@pytest.mark.parametrize("job, fits", [
+    (modeling.holdout_regression_metrics, ["duration", "response", "ideal_time", "travel"])])
+def test_models_that_are_compared_are_fitted_at_the_same_time(monkeypatch, job, fits):
+    class AllBegun(Exception):
+        pass
+
+    together = Barrier(len(fits))
+
+    def fit(run):
+        together.wait(timeout=10)  # fails unless the others begin as well
+        raise AllBegun
+
+    for name in fits:
+        monkeypatch.setattr(modeling.ModelRun, name, fit)
+    run = modeling.ModelRun.__new__(modeling.ModelRun)
+    run.split, run.trimmed = Mock(), Mock()
+    monkeypatch.setattr(modeling, "_model_run", lambda spark, data_dir: run)
+    with pytest.raises(AllBegun):
+        job(None, "")
