@@ -58,7 +58,8 @@ def test_fit_save_reload_predicts_the_same(spark):
 
 
 @pytest.mark.parametrize("job, fits", [
-    (modeling.holdout_regression_metrics, ["duration", "response", "ideal_time", "travel"])])
+    (modeling.holdout_regression_metrics, ["duration", "response", "ideal_time", "travel"]),
+    (modeling.tuned_travel_metrics, ["travel", "tuned"])])
 def test_models_that_are_compared_are_fitted_at_the_same_time(monkeypatch, job, fits):
     class AllBegun(Exception):
         pass
