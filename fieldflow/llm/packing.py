@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,9 @@ PARTS = 64
 # Words given to the tokenizer in one call; a bound on memory, not on results.
 WORDS_AT_ONCE = 5_000
 
+# The tokenizer's own split pattern, for lower-case ASCII text.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+
 
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> WordEncoder:
@@ -37,16 +41,19 @@ def _encoder(content: bytes) -> WordEncoder:
             found = tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)
             yield from packed([one.ids for one in found])
 
-    marks = dict(zip(".,", encode_apart([".", ","])))
+    return WordEncoder(_parts, encode_apart)
+
 
-    def encode(words: list[str]) -> list[bytes]:
-        # the tokenizer parts letters from marks, so "end" serves for "end." and "end," as well
-        bare = [word[:-1] if word[-1:] in marks and word[-2:-1].isalpha() else word for word in words]
-        distinct = list(set(bare))
-        ids = dict(zip(distinct, encode_apart(distinct)))
-        return [ids[own] if own is word else ids[own] + marks[word[-1]] for own, word in zip(bare, words)]
+def _parts(text: str) -> list[str]:
+    """Parts that the tokenizer encodes singly; few differ, even where most words do.
 
-    return WordEncoder(lambda text: text.split(" "), encode)
+    It lowers a text and parts letters, digits and marks.  Words with other than
+    ASCII characters are left to it whole.
+    """
+    if text.isascii():
+        return ASCII_PARTS.findall(text.lower())
+    return [part for word in text.split(" ")
+            for part in (ASCII_PARTS.findall(word.lower()) if word.isascii() else (word,))]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0,

@@ -16,7 +16,7 @@ from fieldflow.llm.edit_counts import count_after_edits
 from fieldflow.llm.fingerprints import similar_fingerprints, text_fingerprints
 from fieldflow.llm.near_duplicates import fingerprint_links, near_duplicates
 from fieldflow.llm.nearest_vectors import nearest_vectors
-from fieldflow.llm.packing import pack, token_pieces
+from fieldflow.llm.packing import _parts, pack, token_pieces
 from fieldflow.llm.page_text import blocks_of, fit_labeller, main_texts
 from fieldflow.llm.quality import fit_quality, quality
 from fieldflow.llm.samples import held_out
@@ -268,3 +268,13 @@ def test_quotes_inside_a_tag_swallow_no_text():
                 "<p title=>", "<p title='x'y=\"z\">"):
         assert [b.text for b in blocks_of(f"{tag}Hello, don't \"drop\" this</p><p>or that")] == [
             "Hello, don't \"drop\" this", "or that"]
+
+
+def test_words_that_differ_in_case_or_marks_share_their_parts(spark):
+    assert set(_parts("Stop. stop, STOP\n(stop) 11")) == {"stop", ".", ",", "(", ")", "1"}
+    texts = ["\u0130. i\u0307, I'LL it's''s", "A\x1fB\x85c \u3000D7.e,\tF", "x" * 30 + "\x00Y \u00e9A.B"]
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist()
+             for r in token_pieces(table, tokenizer("word_bpe_49k.json")).collect()}
+    assert found == {i: [*library.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
