@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 GRAM = 8
 BLOCK_BYTES = 8_000_000
+POSITIONS_AT_ONCE = 2 ** 16  # a bound on memory, not on results
 SEPARATOR = b"\xff"  # no UTF-8 text holds this byte
 
 
@@ -32,24 +33,34 @@ def _hashes(buffer: bytes) -> np.ndarray:
 
 
 def _pieces(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """The joined texts, and first window, last window and minimizer of every piece."""
+    """The joined texts, and first window, last window and minimizer of every piece.
+
+    Hashes take eight times the space of the text, so only a slice's are held at once.
+    """
     buffer = b"".join(texts) + bytes(length)
     size = len(buffer) - length
-    inside = np.zeros(size + 1, bool)
+    padded = np.zeros(size + 2, bool)
+    before, inside, after = padded[:-2], padded[1:-1], padded[2:]
     at = 0
     for text in texts:
         inside[at:at + max(0, len(text) - length + 1)] = True
         at += len(text)
-    least, step, width = _hashes(buffer), 1, length - GRAM + 1
-    while 2 * step <= width:
-        least, step = np.minimum(least[:-step], least[step:]), 2 * step
-    if step < width:
-        least = np.minimum(least[:step - width], least[width - step:])
-    change = np.concatenate([[True], (least[1:size] != least[:size - 1])]) if size else np.zeros(0, bool)
-    inside, after = inside[:size], inside[1:]
-    first = np.flatnonzero(inside & (change | ~np.concatenate([[False], inside[:-1]])))
-    last = np.flatnonzero(inside & (np.concatenate([change[1:], [True]]) | ~after))
-    return buffer, first, last, least[first]
+    change = np.ones(size + 1, bool)
+    width, previous, keys = length - GRAM + 1, None, [np.zeros(0, "uint64")]
+    for at in range(0, size, POSITIONS_AT_ONCE):
+        end = min(at + POSITIONS_AT_ONCE, size)
+        least, step = _hashes(buffer[at:end + length - 1]), 1
+        while 2 * step <= width:
+            least, step = np.minimum(least[:-step], least[step:]), 2 * step
+        if step < width:
+            least = np.minimum(least[:step - width], least[width - step:])
+        change[at] = least[0] != previous
+        change[at + 1:end] = least[1:] != least[:-1]
+        previous = least[-1]
+        keys.append(least[inside[at:end] & (change[at:end] | ~before[at:end])])
+    first = np.flatnonzero(inside & (change[:-1] | ~before))
+    last = np.flatnonzero(inside & (change[1:] | ~after))
+    return buffer, first, last, np.concatenate(keys)
 
 
 def _distinct(ids: np.ndarray, texts: list[bytes], length: int, buckets: int):
