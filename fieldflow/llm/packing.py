@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,22 @@ def _encoder(content: bytes) -> WordEncoder:
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
     tokenizer.encode_special_tokens = True
 
-    def encode_apart(words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            found = tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)
-            yield from packed([one.ids for one in found])
+    merge = tokenizer.model.tokenize
 
-    return WordEncoder(_parts, encode_apart)
+    def encode(parts: list[str]) -> Iterable[bytes]:
+        # lower-case ASCII letters are what lowering and splitting leave, so only merging remains
+        letters = [part for part in parts if part.isascii() and part.isalpha()]
+        ids = dict(zip(letters, chain.from_iterable(
+            packed([[token.id for token in merge(part)] for part in letters[at:at + WORDS_AT_ONCE]])
+            for at in range(0, len(letters), WORDS_AT_ONCE))))
+        others = [part for part in parts if part not in ids]
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            some = others[at:at + WORDS_AT_ONCE]
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.update(zip(some, packed([one.ids for one in found])))
+        return map(ids.__getitem__, parts)
+
+    return WordEncoder(_parts, encode)
 
 
 def _parts(text: str) -> list[str]:
@@ -64,7 +75,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     them as little-endian unsigned 32-bit integers.  Only longer documents are
     cut, and only their last piece may be shorter.  Null and empty texts give the
     end id alone; repeated rows each give their own pieces; other columns are
-    not read.  The tokenizer must drop white space, as words are looked up singly.
+    not read.  The tokenizer must drop white space, lower texts and split them by
+    the pattern of ``ASCII_PARTS``, as parts are looked up singly.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_bytes(tokenizer_path))
     end = np.array([end_id], "<u4").tobytes()
