@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldflow.functions import fix_crew_prefix, occurrence_order_number
@@ -148,12 +148,19 @@ VALUE_COLUMNS = ["crew", "order_ref", "city", "order_type", "order_subtype", "ou
                  *TIME_COLUMNS]
 
 
+def values_digest(columns: list[str]) -> Column:
+    """SHA-256 of several texts; each goes in behind its length, so no two lists of texts read alike."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+             for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def feed_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: exact repeats, repeated values, and value sets re-delivered in another extract.
 
-    Raw values are compared exactly, null equal to null.  A single grouping by
-    the eleven value columns yields all three measures; copies of one line
-    collapse in the map-side partial aggregation, so a hot group of copies
+    Raw values are compared exactly, null equal to null, by the SHA-256 of the
+    eleven value columns, so that no text moves between tasks.  Copies of one
+    line collapse in the map-side partial aggregation, so a hot group of copies
     never reaches one task whole.
     """
     parts = []
@@ -161,15 +168,17 @@ def feed_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = read_raw_feed(spark, table_path(data_dir, spec.table), spec)
         inverse = {v: k for k, v in spec.renames.items()}
         values = [inverse.get(c, c) for c in VALUE_COLUMNS]
-        groups = raw.groupBy(*values).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct("source_file", "loaded_at").alias("exact"),
-            F.count_distinct("source_file").alias("files"))
+        delivered = raw.groupBy(values_digest(values).alias("values"), "source_file", "loaded_at").agg(
+            F.count(F.lit(1)).alias("n"))
+        groups = delivered.groupBy("values").agg(
+            F.sum("n").alias("n"),
+            F.count_if(F.col("source_file").isNotNull() & F.col("loaded_at").isNotNull()).alias("exact"),
+            (F.min("source_file") < F.max("source_file")).alias("in_other_files"))
         parts.append(groups.agg(
             F.sum("n").alias("lines"),
             F.sum("exact").alias("exact_distinct"),
             F.count(F.lit(1)).alias("value_distinct"),
-            F.count_if(F.col("files") > 1).alias("redelivered"),
+            F.count_if("in_other_files").alias("redelivered"),
         ).select(F.lit(spec.channel).alias("channel"),
                  F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                  (F.coalesce("lines", F.lit(0)) - F.coalesce("exact_distinct", F.lit(0)))
