@@ -49,6 +49,15 @@ def test_balance_small_buckets(spark):
     assert Counter(r.y for r in out) == {0: 77, 1: 77}
 
 
+def test_balance_reads_rows_where_they_are(spark):
+    # Besides small tables already counted, the result reads the rows twice: for groups that
+    # lack a class and for those cut to size.
+    df = _rows(spark, [(1, 0, 30), (1, 1, 12), (2, 0, 4)])
+    leaves = balance_classes(df, "g", "y")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    names = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    assert sum(name != "InMemoryRelation" for name in names) == 2
+
+
 def test_split_share_and_partitioning(spark):
     df = spark.range(20000).select(F.col("id").alias("k"), (F.col("id") % 13).alias("v"))
     a = assign_split(df, ["k", "v"])
