@@ -46,6 +46,7 @@ def monthly_crew_ranking(kpis: DataFrame, top: int = 10) -> DataFrame:
 
 CITY_MEASURES = ["visits", "failure_rate", "mean_response_min", "mean_travel_min",
                  "mean_service_min"]
+CITIES_PER_TASK = 100_000
 
 
 def city_profiles(features: DataFrame) -> DataFrame:
@@ -83,8 +84,10 @@ def regional_clusters(features: DataFrame, k: int = 6, seed: int = 42) -> DataFr
             scaled[f"_z_{m}"] = F.lit(0.0)
         else:
             scaled[f"_z_{m}"] = F.coalesce((F.col(m).cast("double") - mean) / sd, F.lit(0.0))
+    # K-means passes over the cities again and again, and each pass costs a task per partition.
+    few = profiles.coalesce(1 + n // CITIES_PER_TASK)
     vectors = VectorAssembler(inputCols=list(scaled), outputCol="_features").transform(
-        profiles.withColumns(scaled))
+        few.withColumns(scaled))
     model = KMeans(k=min(k, n), seed=seed, maxIter=200, tol=0.0, featuresCol="_features",
                    predictionCol="cluster").fit(vectors)
     out = model.transform(vectors).select(*profiles.columns, F.col("cluster").cast("int"))

@@ -46,6 +46,10 @@ def test_approx_quantile_rank_error(spark):
             assert below <= q * n + 0.01 * n and at_most >= q * n - 0.01 * n
 
 
+def test_few_cities_are_clustered_in_one_task(spark):
+    assert reports.regional_clusters(spark, data_dir("sf0.001")).rdd.getNumPartitions() == 1
+
+
 def test_regional_clusters_are_a_local_optimum(spark):
     folder = data_dir("sf0.001")
     rows = reports.regional_clusters(spark, folder).collect()
